@@ -305,3 +305,93 @@ def feed_arrival_lag(spark, tables_dir):
 def ignored_same_date_corrections(spark, tables_dir):
     ff, gf = _t(spark, tables_dir, "feed_files", "game_feed")
     return feed_reports.ignored_same_date_corrections(ff, gf)
+
+
+# Loads ---------------------------------------------------------------------
+
+def _feeds(spark, tables_dir):
+    return _t(spark, tables_dir, "feed_files", "game_feed", "linescore_feed", "runner_feed")
+
+
+def _load_one(spark, tables_dir, feed, job, skip_bad=False, stored_table=None):
+    from ballpark.plans import archive
+    from ballpark.sources.tables import new_job_dir
+
+    ff, gf, lf, rf = _feeds(spark, tables_dir)
+    feed_table = {"games": gf, "linescores": lf, "runners": rf}[feed]
+    stored = read_table(spark, tables_dir, stored_table) if stored_table else None
+    out_dir = new_job_dir(spark, job)
+    archive.load_feed(spark, feed, ff, feed_table, out_dir, skip_bad=skip_bad, stored=stored)
+    spec = archive.FEED_LOADS[feed]
+    return archive.current_table(spark, out_dir, spec.table, spec.schema)
+
+
+def load_games(spark, tables_dir):
+    return _load_one(spark, tables_dir, "games", "load_games")
+
+
+def load_linescores(spark, tables_dir):
+    return _load_one(spark, tables_dir, "linescores", "load_linescores")
+
+
+def load_runner_plays(spark, tables_dir):
+    return _load_one(spark, tables_dir, "runners", "load_runner_plays")
+
+
+def load_linescores_skip_bad_files(spark, tables_dir):
+    return _load_one(spark, tables_dir, "linescores", "load_linescores_skip_bad", skip_bad=True)
+
+
+def merge_games_into_table(spark, tables_dir):
+    return _load_one(spark, tables_dir, "games", "merge_games", stored_table="game")
+
+
+def append_linescores_to_table(spark, tables_dir):
+    return _load_one(spark, tables_dir, "linescores", "append_linescores", stored_table="linescore")
+
+
+def append_runner_plays_to_table(spark, tables_dir):
+    return _load_one(spark, tables_dir, "runners", "append_runner_plays", stored_table="runner_play")
+
+
+def load_archive(spark, tables_dir):
+    from ballpark.plans import archive
+    from ballpark.sources.tables import new_job_dir
+
+    return archive.load_archive(spark, *_feeds(spark, tables_dir), new_job_dir(spark, "load_archive"))
+
+
+def load_archive_in_runs(spark, tables_dir, files_per_commit=8, commits_per_run=3):
+    """Load the archives in bounded runs that each resume where the last one stopped.
+
+    Every run makes at most ``commits_per_run`` commits of ``files_per_commit``
+    files, as a scheduler with a time budget would; runs repeat until a run
+    finds nothing left to commit.  The tables end as one uninterrupted load.
+    """
+    from ballpark.plans import archive
+    from ballpark.sources import storage
+    from ballpark.sources.tables import new_job_dir
+
+    feeds = _feeds(spark, tables_dir)
+    out_dir = new_job_dir(spark, "load_archive_in_runs")
+
+    def state():
+        return [storage.latest_snapshot(spark, f"{out_dir}/{s.table}") for s in archive.FEED_LOADS.values()]
+
+    while True:
+        before = state()
+        report = archive.load_archive(
+            spark, *feeds, out_dir, files_per_commit=files_per_commit, max_commits=commits_per_run
+        )
+        if state() == before:
+            return report
+
+
+def season_leaderboards(spark, tables_dir):
+    from ballpark.plans import archive
+    from ballpark.sources.tables import new_job_dir
+
+    out_dir = new_job_dir(spark, "season_leaderboards")
+    archive.load_archive(spark, *_feeds(spark, tables_dir), out_dir)
+    t = archive.loaded_tables(spark, out_dir)
+    return leaderboards.season_boards(t["game"], t["linescore"], t["runner_play"])

@@ -91,8 +91,12 @@ def load_games(
     """
     rows = feed_rows(game_feed, feed_files, "games")
     report = quality.games_report(feed_files, rows)
-    loaded = quality.loaded_rows(rows, report, "games")
-    return upsert_latest(stored, typed_game_rows(loaded), GAME_KEY, "gamedate", GAME_COLUMNS), report
+    return merge_games(stored, quality.loaded_rows(rows, report, "games")), report
+
+
+def merge_games(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Upsert accepted games feed rows into a stored game table (or into nothing)."""
+    return upsert_latest(stored, typed_game_rows(loaded), GAME_KEY, "gamedate", GAME_COLUMNS)
 
 
 def conform_to_linescore(linescore_feed: DataFrame) -> DataFrame:
@@ -147,9 +151,12 @@ def load_linescores(
     """
     rows = feed_rows(linescore_feed, feed_files, "linescores")
     report = quality.linescores_report(feed_files, rows, skip_bad)
-    loaded = quality.loaded_rows(rows, report, "linescores")
-    table = insert_if_absent(stored, scored_linescore_rows(loaded), LINESCORE_KEY, LINESCORE_COLUMNS)
-    return table, report
+    return merge_linescores(stored, quality.loaded_rows(rows, report, "linescores")), report
+
+
+def merge_linescores(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Score accepted linescores feed rows per file and add the unseen half-innings."""
+    return insert_if_absent(stored, scored_linescore_rows(loaded), LINESCORE_KEY, LINESCORE_COLUMNS)
 
 
 def first_arrival_linescores(linescore_feed: DataFrame) -> DataFrame:
@@ -178,7 +185,13 @@ def load_runner_plays(
     """
     rows = feed_rows(runner_feed, feed_files, "runners")
     report = quality.runners_report(feed_files, rows)
-    loaded = quality.loaded_rows(rows, report, "runners")
+    return merge_runner_plays(stored, quality.loaded_rows(rows, report, "runners")), report
+
+
+def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Fold accepted runners feed rows per file and add the unseen runner plays.
+
+    A run's arrival is its (file, run number), which orders runs like rows.
+    """
     folded = fold_runner_segments(loaded).withColumnRenamed("run_no", "row_idx")
-    table = insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS)
-    return table, report
+    return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS)
