@@ -56,8 +56,12 @@ def _checks_to_rows(df: DataFrame, feed: str, checks: list[tuple[str, Column]])
     )
 
 
-def game_feed_violations(game_feed: DataFrame) -> DataFrame:
-    checks = [("gamepk", F.col("gamepk").isNull() | fails("gamepk", parse_int("gamepk", wide=True)))]
+def game_feed_violations(game_feed: DataFrame, require_key: bool = True) -> DataFrame:
+    """Games feed values that fail their type; with ``require_key`` a NULL key fails too."""
+    key_bad = fails("gamepk", parse_int("gamepk", wide=True))
+    if require_key:
+        key_bad = F.col("gamepk").isNull() | key_bad
+    checks = [("gamepk", key_bad)]
     checks.append(("gamedate", fails("gamedate", parse_timestamp("gamedate"))))
     checks.append(("officialdate", fails("officialdate", parse_date("officialdate"))))
     checks += [(c, fails(c, parse_int(c))) for c in GAME_INT_COLUMNS]

@@ -69,6 +69,12 @@ def typed_game_rows(game_feed: DataFrame) -> DataFrame:
     return game_feed.select("file_seq", "row_idx", *typed_game_columns())
 
 
+def typed_games_from_files(game_rows: DataFrame) -> DataFrame:
+    """Typed games rows of the files in which every value parses (a file is kept or dropped whole)."""
+    bad = quality.game_feed_violations(game_rows, require_key=False).select("file_seq").distinct()
+    return typed_game_rows(game_rows.join(bad, "file_seq", "left_anti"))
+
+
 def clean_game_rows(game_feed: DataFrame) -> DataFrame:
     """Parsed games rows with no value that fails its type (and a present key)."""
     bad = quality.game_feed_violations(game_feed).select("file_seq", "row_idx").distinct()
