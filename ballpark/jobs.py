@@ -395,3 +395,53 @@ def season_leaderboards(spark, tables_dir):
     archive.load_archive(spark, *_feeds(spark, tables_dir), out_dir)
     t = archive.loaded_tables(spark, out_dir)
     return leaderboards.season_boards(t["game"], t["linescore"], t["runner_play"])
+
+
+# Approximate answers -------------------------------------------------------
+
+def approx_top_aggressive_runners(spark, tables_dir):
+    from ballpark.plans import approx
+
+    (rp,) = _t(spark, tables_dir, "runner_play")
+    return approx.approx_top_aggressive_runners(rp)
+
+
+def approx_deficit_quantiles(spark, tables_dir):
+    from ballpark.plans import approx
+
+    ls, game = _t(spark, tables_dir, "linescore", "game")
+    return approx.approx_deficit_quantiles(ls, game)
+
+
+# Models --------------------------------------------------------------------
+
+def win_probability_model(spark, tables_dir):
+    """Modelled chance that the batting side wins, for every observed game state."""
+    from ballpark.plans import models
+
+    ls, game = _t(spark, tables_dir, "linescore", "game")
+    return models.fit_win_probability(ls, game).scored
+
+
+def steal_success_model(spark, tables_dir):
+    """Modelled success chance of every steal attempt."""
+    from ballpark.plans import models
+
+    rp, game = _t(spark, tables_dir, "runner_play", "game")
+    return models.fit_steal_success(rp, game).scored
+
+
+def game_outcome_prediction(spark, tables_dir):
+    """Home-win chance of every decided game from both teams' records before it."""
+    from ballpark.plans import models
+
+    (game,) = _t(spark, tables_dir, "game")
+    return models.fit_game_outcome(game).scored
+
+
+def runner_profile_clusters(spark, tables_dir):
+    """Each runner's baserunning rates and profile cluster."""
+    from ballpark.plans import models
+
+    (rp,) = _t(spark, tables_dir, "runner_play")
+    return models.fit_runner_profiles(rp).scored

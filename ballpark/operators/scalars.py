@@ -1,0 +1,17 @@
+"""Attaching one-row aggregates (totals, thresholds) to every row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
+    """Add the columns of a one-row DataFrame to every row.
+
+    An equi-join on a constant key against a broadcast of exactly one row, so
+    no row is paired with more than one partner and nothing is shuffled.
+    """
+    return df.withColumn("_one", F.lit(1)).join(
+        F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one"
+    ).drop("_one")

@@ -13,17 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.baseball import both_scored, is_decided
-
-
-def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Add the columns of a one-row DataFrame to every row.
-
-    An equi-join on a constant key against a broadcast of exactly one row, so
-    no row is paired with more than one partner.
-    """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+from ballpark.operators.scalars import attach_scalar
 
 
 def team_sides(game: DataFrame, extra: list[str] | None = None) -> DataFrame:
