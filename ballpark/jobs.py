@@ -445,3 +445,19 @@ def runner_profile_clusters(spark, tables_dir):
 
     (rp,) = _t(spark, tables_dir, "runner_play")
     return models.fit_runner_profiles(rp).scored
+
+
+# Ratings -------------------------------------------------------------------
+
+def team_pagerank(spark, tables_dir):
+    from ballpark.plans import ratings
+
+    (game,) = _t(spark, tables_dir, "game")
+    return ratings.team_pagerank(game)
+
+
+def team_elo_ratings(spark, tables_dir):
+    from ballpark.plans import ratings
+
+    (game,) = _t(spark, tables_dir, "game")
+    return ratings.team_elo_ratings(game)
