@@ -21,9 +21,9 @@ needs no arrays, no Python and no per-run buffer:
 * ``is_out`` is any segment out; ``startbase`` the first segment's origin
   (``B`` for the batter); ``playid`` and the name the last segment's.
 
-All windows partition by ``(file_seq, run_no)`` (and a reset group inside the
-run), which the per-file run numbering already clusters, and the final
-aggregation groups by the same keys: one shuffle in total.
+All windows partition by ``(file_seq, run_no)``, which the per-file run
+numbering already clusters and sorts, and the final aggregation groups by the
+same keys: one shuffle and two sorts in total.
 """
 
 from __future__ import annotations
@@ -84,10 +84,13 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
         null_to_empty("movementReason").alias("movement_reason"),
         first.alias("first"),
     )
-    group_order = Window.partitionBy("file_seq", "run_no", "reset_grp").orderBy("row_idx")
+    # Running maximum within the current reset group, over the run's own window:
+    # the group number only grows along the run, so the greatest (group, value)
+    # pair so far is the current group's greatest value.
     seg = seg.withColumn(
         "base_after",
-        F.max("base_value").over(group_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.max(F.struct("reset_grp", "base_value"))
+        .over(run_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))["base_value"],
     )
     prev_base = F.lag("base_after").over(run_order())
     keeper = ~F.col("first") & ~F.col("out") & ~F.col("scored") & (F.col("end") < prev_base)
