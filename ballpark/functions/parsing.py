@@ -66,3 +66,25 @@ def parse_flag(c: str | Column) -> Column:
 def fails(raw: str | Column, parsed: Column) -> Column:
     """Present text that did not parse."""
     return _col(raw).isNotNull() & parsed.isNull()
+
+
+# The same parsing rules as SQL text, for reference queries over the feeds.
+
+def sql_int(c: str, wide: bool = False) -> str:
+    t = "BIGINT" if wide else "INTEGER"
+    return f"(CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({c}) AS {t}) END)"
+
+
+def sql_timestamp(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?')"
+        f" THEN TRY_CAST(substr({c}, 1, 10) || ' ' || substr({c}, 12, 8) AS TIMESTAMP) END)"
+    )
+
+
+def sql_date(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END)"
+
+
+def sql_fails(c: str, parsed: str) -> str:
+    return f"({c} IS NOT NULL AND {parsed} IS NULL)"

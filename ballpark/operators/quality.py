@@ -312,3 +312,175 @@ def required_field_violations(
             )
         )
     return reduce(DataFrame.unionByName, parts).where(F.col("null_rows") > 0)
+
+
+# Reference SQL -------------------------------------------------------------
+# The same checks stated over the feed tables registered under their names.
+
+def _violation_sql(feed: str, table: str, column: str, failed: str) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, file_seq, row_idx, '{column}' AS column_name, "
+        f"{column} AS raw_value FROM {table} WHERE {failed}"
+    )
+
+
+def _games_violations_sql() -> str:
+    from ballpark.functions.parsing import sql_date, sql_fails, sql_int, sql_timestamp
+
+    parts = []
+    for c in ["gamepk", "gamedate", "officialdate", "sportid", "awayteamid", "awayteamscore",
+              "hometeamid", "hometeamscore", "venueid", "scheduledinnings"]:
+        if c == "gamepk":
+            failed = f"(gamepk IS NULL OR {sql_fails(c, sql_int(c, True))})"
+        elif c == "gamedate":
+            failed = sql_fails(c, sql_timestamp(c))
+        elif c == "officialdate":
+            failed = sql_fails(c, sql_date(c))
+        else:
+            failed = sql_fails(c, sql_int(c))
+        parts.append(_violation_sql("games", "game_feed", c, failed))
+    return "\nUNION ALL\n".join(parts)
+
+
+def _linescores_violations_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    parts = []
+    for c in LINESCORE_FEED_ORDER:
+        if c == "runs":
+            failed = f"(coalesce(runs, '') <> '' AND {sql_int('runs')} IS NULL)"
+        elif c == "half":
+            failed = f"coalesce({sql_int('half')} NOT IN (0, 1), true)"
+        else:
+            failed = f"{sql_int(c, c == 'gamePk')} IS NULL"
+        parts.append(_violation_sql("linescores", "linescore_feed", c, failed))
+    return "\nUNION ALL\n".join(parts)
+
+
+def _runners_violations_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    parts = [
+        _violation_sql("runners", "runner_feed", c, f"{sql_int(c, wide)} IS NULL")
+        for c, wide in RUNNER_INT_COLUMNS.items()
+    ]
+    parts.append(_violation_sql(
+        "runners", "runner_feed", "playId",
+        "(coalesce(playId, '') <> '' AND NOT regexp_full_match(playId, "
+        "'[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'))",
+    ))
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_TYPE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [_games_violations_sql(), _linescores_violations_sql(), _runners_violations_sql()]
+)
+
+
+def _inning_steps_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    return f"""
+WITH bad AS (SELECT DISTINCT file_seq FROM ({_linescores_violations_sql()}) v),
+r AS (
+  SELECT file_seq, row_idx, gamePk, {sql_int('inning')} AS inning, {sql_int('half')} AS half,
+         CASE WHEN lag(row_idx) OVER w IS NULL OR gamePk IS DISTINCT FROM lag(gamePk) OVER w
+              THEN 1 ELSE 0 END AS st
+  FROM linescore_feed WHERE file_seq NOT IN (SELECT file_seq FROM bad)
+  WINDOW w AS (PARTITION BY file_seq ORDER BY row_idx)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY file_seq ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS game_run
+      FROM r),
+s AS (SELECT *, lag(inning) OVER v AS prev_inning, lag(half) OVER v AS prev_half,
+             row_number() OVER v = 1 AS run_first
+      FROM g WINDOW v AS (PARTITION BY file_seq, game_run ORDER BY row_idx)),
+k AS (SELECT file_seq, row_idx, gamePk AS gamepk, inning, half,
+        CASE WHEN run_first AND NOT (inning = 1 AND half = 0) THEN 'start'
+             WHEN NOT run_first AND ((half = 0 AND inning <> prev_inning + 1)
+                                     OR (half = 1 AND inning <> prev_inning)) THEN 'order'
+             {{extra}} END AS kind
+      FROM s)
+SELECT * FROM k WHERE kind IS NOT NULL"""
+
+
+INNING_SEQUENCE_VIOLATIONS_SQL = _inning_steps_sql().replace("{extra}", "")
+STRICT_INNING_VIOLATIONS_SQL = _inning_steps_sql().replace(
+    "{extra}",
+    "WHEN inning = prev_inning AND half = prev_half THEN 'repeat' "
+    "WHEN half = 0 AND prev_half = 0 THEN 'missing_bottom'",
+)
+
+
+def _report_sql(skip_bad: bool = False) -> str:
+    """Per-member report; bad rows of a feed come from that feed's own checks."""
+    from ballpark.sources.tables import MEMBER_FEED_SQL
+
+    inning = INNING_SEQUENCE_VIOLATIONS_SQL
+    status = (
+        "CASE WHEN bad_rows > 0 THEN 'rejected' ELSE 'loaded' END" if skip_bad else
+        "CASE WHEN first_bad IS NULL OR file_seq < first_bad THEN 'loaded' "
+        "WHEN file_seq = first_bad THEN 'rejected' ELSE 'not_reached' END"
+    )
+    return f"""
+WITH m AS ({MEMBER_FEED_SQL}),
+rows_ AS (
+  SELECT 'games' AS feed, file_seq, row_idx FROM game_feed
+  UNION ALL SELECT 'linescores', file_seq, row_idx FROM linescore_feed
+  UNION ALL SELECT 'runners', file_seq, row_idx FROM runner_feed),
+bad AS (
+  SELECT DISTINCT feed, file_seq, row_idx FROM (
+    SELECT feed, file_seq, row_idx FROM ({FEED_TYPE_VIOLATIONS_SQL}) t
+    UNION ALL SELECT 'linescores', file_seq, row_idx FROM ({inning}) i) b),
+files AS (
+  SELECT m.file_seq, m.member_name, m.feed,
+         CAST((SELECT count(*) FROM rows_ r WHERE r.feed = m.feed AND r.file_seq = m.file_seq) AS BIGINT)
+             AS row_count,
+         CAST((SELECT count(*) FROM bad b WHERE b.feed = m.feed AND b.file_seq = m.file_seq) AS BIGINT)
+             AS bad_rows
+  FROM m),
+gate AS (SELECT feed, min(file_seq) FILTER (WHERE bad_rows > 0) AS first_bad FROM files GROUP BY feed)
+SELECT f.file_seq, f.member_name, f.feed, f.row_count, f.bad_rows,
+       {status.replace('first_bad', 'g.first_bad').replace('file_seq', 'f.file_seq').replace('bad_rows', 'f.bad_rows')}
+           AS status
+FROM files f JOIN gate g ON f.feed = g.feed"""
+
+
+FILE_ACCEPTANCE_REPORT_SQL = _report_sql()
+
+DUPLICATE_FEED_ROWS_SQL = """
+SELECT 'games' AS feed, file_seq, min(row_idx) AS first_row_idx, CAST(count(*) AS BIGINT) AS copies
+FROM game_feed
+GROUP BY file_seq, gamepk, gamedate, officialdate, sportid, gametype, codedgamestate, detailedstate,
+         awayteamid, awayteamname, awayteamscore, hometeamid, hometeamname, hometeamscore, venueid,
+         venuename, scheduledinnings
+HAVING count(*) >= 2
+UNION ALL
+SELECT 'linescores', file_seq, min(row_idx), CAST(count(*) AS BIGINT)
+FROM linescore_feed
+GROUP BY file_seq, gamePk, inning, half, battingteamid, runs, hits, errors, leftonbase
+HAVING count(*) >= 2
+"""
+
+PLAYID_FORMAT_CHECK_SQL = """
+SELECT file_seq, row_idx, playId,
+       CASE WHEN regexp_full_match(playId,
+                 '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+            THEN 'upper_case' ELSE 'invalid' END AS kind
+FROM runner_feed
+WHERE playId IS NOT NULL AND playId <> ''
+  AND NOT regexp_full_match(playId, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
+"""
+
+
+def _required_sql() -> str:
+    from ballpark.schemas import REQUIRED_COLUMNS
+
+    tables = [("game_feed", ["gamepk"])] + [(t, REQUIRED_COLUMNS[t]) for t in ("game", "linescore", "runner_play")]
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT)"
+        f" AS null_rows FROM {t}"
+        for t, cols in tables for c in cols
+    ]
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") x WHERE null_rows > 0"
+
+
+REQUIRED_FIELD_VIOLATIONS_SQL = _required_sql()

@@ -57,3 +57,22 @@ def feed_runs(runner_feed: DataFrame) -> DataFrame:
         F.row_number().over(run_order()).cast("bigint").alias("seq"),
         F.count(F.lit(1)).over(Window.partitionBy("file_seq", "run_no")).alias("run_len"),
     )
+
+
+FEED_RUNS_SQL = """
+WITH s AS (
+  SELECT file_seq, row_idx,
+         CASE WHEN lag(row_idx) OVER w IS NULL
+                OR gamePk IS DISTINCT FROM lag(gamePk) OVER w
+                OR atBatIndex IS DISTINCT FROM lag(atBatIndex) OVER w
+                OR playIndex IS DISTINCT FROM lag(playIndex) OVER w
+                OR runnerid IS DISTINCT FROM lag(runnerid) OVER w THEN 1 ELSE 0 END AS st
+  FROM runner_feed WINDOW w AS (PARTITION BY file_seq ORDER BY row_idx)),
+r AS (SELECT file_seq, row_idx,
+             sum(st) OVER (PARTITION BY file_seq ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS run_no
+      FROM s)
+SELECT file_seq, row_idx, CAST(run_no AS BIGINT) AS run_no,
+       CAST(row_number() OVER (PARTITION BY file_seq, run_no ORDER BY row_idx) AS BIGINT) AS seq,
+       CAST(count(*) OVER (PARTITION BY file_seq, run_no) AS BIGINT) AS run_len
+FROM r
+"""

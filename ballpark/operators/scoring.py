@@ -54,3 +54,30 @@ def running_score(linescore_feed: DataFrame, keep: list[str] | None = None) -> D
             "battingteam_score_diff"
         ),
     )
+
+
+def _running_score_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    return f"""
+WITH s AS (
+  SELECT file_seq, row_idx, {sql_int('gamePk', True)} AS gamepk, {sql_int('inning')} AS inning,
+         {sql_int('half')} AS half, {sql_int('runs')} AS runs,
+         CASE WHEN lag(row_idx) OVER w IS NULL OR gamePk IS DISTINCT FROM lag(gamePk) OVER w
+              THEN 1 ELSE 0 END AS st
+  FROM linescore_feed WINDOW w AS (PARTITION BY file_seq ORDER BY row_idx)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY file_seq ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS game_run
+      FROM s),
+t AS (SELECT *,
+        coalesce(sum(CASE WHEN half = 0 THEN coalesce(runs, 0) ELSE 0 END) OVER v, 0) AS away,
+        coalesce(sum(CASE WHEN half = 1 THEN coalesce(runs, 0) ELSE 0 END) OVER v, 0) AS home
+      FROM g WINDOW v AS (PARTITION BY file_seq, game_run ORDER BY row_idx
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT file_seq, row_idx, gamepk, inning, half, runs,
+       CAST(CASE WHEN half = 0 THEN away WHEN half = 1 THEN home END AS INTEGER) AS battingteam_score,
+       CAST(CASE WHEN half = 0 THEN away - home WHEN half = 1 THEN home - away END AS INTEGER)
+           AS battingteam_score_diff
+FROM t"""
+
+
+HALF_INNING_RUNNING_SCORE_SQL = _running_score_sql()

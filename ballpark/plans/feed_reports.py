@@ -194,3 +194,18 @@ __all__ = [
     "feed_quality_summary",
     "typed_game_rows",
 ]
+
+
+def _quality_summary_sql() -> str:
+    from ballpark.operators.quality import FILE_ACCEPTANCE_REPORT_SQL
+
+    return f"""
+SELECT feed, CAST(count(*) AS BIGINT) AS files, CAST(sum(row_count) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE bad_rows > 0) AS BIGINT) AS bad_files,
+       CAST(sum(bad_rows) AS BIGINT) AS bad_rows,
+       CAST(count(*) FILTER (WHERE status = 'loaded') AS BIGINT) AS loaded_files,
+       CAST(coalesce(sum(row_count) FILTER (WHERE status = 'loaded'), 0) AS BIGINT) AS loaded_rows
+FROM ({FILE_ACCEPTANCE_REPORT_SQL}) r GROUP BY feed"""
+
+
+FEED_QUALITY_SUMMARY_SQL = _quality_summary_sql()

@@ -201,3 +201,176 @@ def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame) -> DataFrame
     """
     folded = fold_runner_segments(loaded).withColumnRenamed("run_no", "row_idx")
     return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS)
+
+
+# Reference SQL -------------------------------------------------------------
+
+def _typed_games_sql(source: str) -> str:
+    from ballpark.functions.parsing import sql_date, sql_int, sql_timestamp
+
+    cols = []
+    for c in GAME_COLUMNS:
+        if c == "gamepk":
+            cols.append(f"{sql_int(c, True)} AS {c}")
+        elif c == "gamedate":
+            cols.append(f"{sql_timestamp(c)} AS {c}")
+        elif c == "officialdate":
+            cols.append(f"{sql_date(c)} AS {c}")
+        elif c in _GAME_INTS:
+            cols.append(f"{sql_int(c)} AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT file_seq, row_idx, {', '.join(cols)} FROM {source}"
+
+
+def _game_rule_sql(rows: str) -> str:
+    """Winner per gamepk: a NULL-dated first arrival wins, else the latest date, earliest arrival."""
+    struct = ", ".join(f"{c} := {c}" for c in GAME_COLUMNS if c != "gamepk")
+    return f"""
+SELECT gamepk, unnest(w) FROM (
+  SELECT gamepk,
+         CASE WHEN arg_min(gamedate IS NULL, (file_seq, row_idx))
+              THEN arg_min(struct_pack({struct}), (file_seq, row_idx))
+              ELSE arg_max(struct_pack({struct}), (gamedate, -file_seq, -row_idx))
+                   FILTER (WHERE gamedate IS NOT NULL) END AS w
+  FROM ({rows}) r GROUP BY gamepk) x"""
+
+
+def _games_bad_rows_sql() -> str:
+    from ballpark.operators.quality import _games_violations_sql
+
+    return f"SELECT DISTINCT file_seq, row_idx FROM ({_games_violations_sql()}) v"
+
+
+LATEST_GAME_VERSIONS_SQL = _game_rule_sql(
+    _typed_games_sql("game_feed") + f" WHERE (file_seq, row_idx) NOT IN ({_games_bad_rows_sql()})"
+)
+
+
+def _load_games_sql() -> str:
+    from ballpark.sources.tables import MEMBER_FEED_SQL
+
+    return _game_rule_sql(f"""
+WITH m AS (SELECT file_seq FROM ({MEMBER_FEED_SQL}) x WHERE feed = 'games'),
+bad AS (SELECT DISTINCT file_seq FROM ({_games_bad_rows_sql()}) b WHERE file_seq IN (SELECT file_seq FROM m)),
+g AS (SELECT min(file_seq) AS first_bad FROM bad)
+{_typed_games_sql('game_feed')}
+WHERE file_seq IN (SELECT file_seq FROM m)
+  AND ((SELECT first_bad FROM g) IS NULL OR file_seq < (SELECT first_bad FROM g))""")
+
+
+LOAD_GAMES_SQL = _load_games_sql()
+
+
+def _conform_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    ints = {c: sql_int(src, c == "gamepk") for c, src in (
+        ("gamepk", "gamePk"), ("inning", "inning"), ("half", "half"), ("battingteamid", "battingteamid"),
+        ("runs", "runs"), ("hits", "hits"), ("errors", "errors"), ("leftonbase", "leftonbase"))}
+    keep = " AND ".join(
+        f"{expr} IS NOT NULL" for c, expr in ints.items() if c != "runs"
+    ) + f" AND (runs IS NULL OR runs = '' OR {ints['runs']} IS NOT NULL)"
+    cols = ", ".join(f"{expr} AS {c}" for c, expr in ints.items())
+    return (
+        f"SELECT file_seq, row_idx, {cols}, CAST(NULL AS INTEGER) AS battingteam_score, "
+        f"CAST(NULL AS INTEGER) AS battingteam_score_diff FROM linescore_feed WHERE {keep}"
+    )
+
+
+CONFORM_FEED_COLUMNS_SQL = _conform_sql()
+
+
+def _first_arrival_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+
+    return f"""
+SELECT gamepk, inning, half, min(file_seq) AS file_seq,
+       arg_min(row_idx, (file_seq, row_idx)) AS row_idx,
+       arg_min(struct_pack(r := runs), (file_seq, row_idx)).r AS runs,
+       CAST(count(*) AS BIGINT) AS copies
+FROM (SELECT file_seq, row_idx, {sql_int('gamePk', True)} AS gamepk, {sql_int('inning')} AS inning,
+             {sql_int('half')} AS half, {sql_int('runs')} AS runs FROM linescore_feed) t
+WHERE gamepk IS NOT NULL AND inning IS NOT NULL AND half IS NOT NULL
+GROUP BY gamepk, inning, half"""
+
+
+FIRST_ARRIVAL_LINESCORES_SQL = _first_arrival_sql()
+
+
+def _load_linescores_sql(skip_bad: bool) -> str:
+    from ballpark.functions.parsing import sql_int
+    from ballpark.operators.quality import _report_sql
+    from ballpark.operators.scoring import HALF_INNING_RUNNING_SCORE_SQL
+
+    return f"""
+WITH rep AS ({_report_sql(skip_bad)}),
+loaded AS (SELECT file_seq FROM rep WHERE feed = 'linescores' AND status = 'loaded'),
+sc AS ({HALF_INNING_RUNNING_SCORE_SQL}),
+rows_ AS (
+  SELECT f.file_seq, f.row_idx, s.gamepk, s.inning, s.half, {sql_int('f.battingteamid')} AS battingteamid,
+         s.runs, {sql_int('f.hits')} AS hits, {sql_int('f.errors')} AS errors,
+         {sql_int('f.leftonbase')} AS leftonbase, s.battingteam_score, s.battingteam_score_diff
+  FROM linescore_feed f JOIN sc s ON f.file_seq = s.file_seq AND f.row_idx = s.row_idx
+  WHERE f.file_seq IN (SELECT file_seq FROM loaded))
+SELECT gamepk, inning, half, unnest(w) FROM (
+  SELECT gamepk, inning, half,
+         arg_min(struct_pack(battingteamid := battingteamid, runs := runs, hits := hits, errors := errors,
+                             leftonbase := leftonbase, battingteam_score := battingteam_score,
+                             battingteam_score_diff := battingteam_score_diff),
+                 (file_seq, row_idx)) AS w
+  FROM rows_ GROUP BY gamepk, inning, half) x"""
+
+
+LOAD_LINESCORES_SQL = _load_linescores_sql(False)
+LOAD_LINESCORES_SKIP_BAD_FILES_SQL = _load_linescores_sql(True)
+
+
+def _merge_games_sql() -> str:
+    from ballpark.sources.tables import MEMBER_FEED_SQL
+
+    stored_cols = ", ".join(GAME_COLUMNS)
+    return _game_rule_sql(f"""
+WITH m AS (SELECT file_seq FROM ({MEMBER_FEED_SQL}) x WHERE feed = 'games'),
+bad AS (SELECT DISTINCT file_seq FROM ({_games_bad_rows_sql()}) b WHERE file_seq IN (SELECT file_seq FROM m)),
+g AS (SELECT min(file_seq) AS first_bad FROM bad)
+SELECT CAST(-1 AS BIGINT) AS file_seq, CAST(-1 AS BIGINT) AS row_idx, {stored_cols} FROM game
+UNION ALL
+{_typed_games_sql('game_feed')}
+WHERE file_seq IN (SELECT file_seq FROM m)
+  AND ((SELECT first_bad FROM g) IS NULL OR file_seq < (SELECT first_bad FROM g))""")
+
+
+MERGE_GAMES_INTO_TABLE_SQL = _merge_games_sql()
+
+APPEND_LINESCORES_TO_TABLE_SQL = f"""
+SELECT * FROM linescore
+UNION ALL
+SELECT * FROM ({LOAD_LINESCORES_SQL}) n
+WHERE NOT EXISTS (SELECT 1 FROM linescore s
+                  WHERE s.gamepk = n.gamepk AND s.inning = n.inning AND s.half = n.half)
+"""
+
+
+def _ignored_same_date_sql() -> str:
+    from ballpark.sources.tables import MEMBER_FEED_SQL
+
+    rows = (
+        _typed_games_sql("game_feed")
+        + f" WHERE file_seq IN (SELECT file_seq FROM ({MEMBER_FEED_SQL}) x WHERE feed = 'games')"
+        + f" AND (file_seq, row_idx) NOT IN ({_games_bad_rows_sql()})"
+    )
+    diffs = ", ".join(
+        f"CASE WHEN r.{c} IS DISTINCT FROM w.{c} THEN '{c}' END" for c in GAME_COLUMNS if c != "gamepk"
+    )
+    return f"""
+WITH r AS ({rows}),
+w AS ({_game_rule_sql(rows)})
+SELECT file_seq, row_idx, gamepk, changed_columns FROM (
+  SELECT r.file_seq, r.row_idx, r.gamepk, concat_ws(',', {diffs}) AS changed_columns
+  FROM r JOIN w ON r.gamepk = w.gamepk
+  WHERE r.gamedate IS NOT NULL AND r.gamedate = w.gamedate) x
+WHERE changed_columns <> ''"""
+
+
+IGNORED_SAME_DATE_CORRECTIONS_SQL = _ignored_same_date_sql()

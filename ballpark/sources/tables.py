@@ -89,3 +89,20 @@ def members_of(feed_files: DataFrame, feed: str) -> DataFrame:
 def feed_rows(feed_rows_df: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
     """Feed rows that belong to members of the given feed (semi-join on ``file_seq``)."""
     return feed_rows_df.join(members_of(feed_files, feed), "file_seq", "left_semi")
+
+
+# Members of each feed as SQL over ``feed_files`` (exact, case-sensitive suffixes).
+MEMBER_FEED_SQL = """
+SELECT file_seq, archive, member_name,
+       CASE WHEN suffix(member_name, 'games.csv') THEN 'games'
+            WHEN suffix(member_name, 'linescores.csv') THEN 'linescores'
+            WHEN suffix(member_name, 'runners.csv') THEN 'runners' END AS feed
+FROM feed_files
+WHERE suffix(member_name, 'games.csv') OR suffix(member_name, 'linescores.csv')
+   OR suffix(member_name, 'runners.csv')"""
+
+FEED_MEMBER_LISTING_SQL = f"""
+SELECT file_seq, archive, member_name, feed,
+       CAST(row_number() OVER (PARTITION BY feed ORDER BY file_seq) AS BIGINT) AS ordinal
+FROM ({MEMBER_FEED_SQL}) m
+"""
