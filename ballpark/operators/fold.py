@@ -99,10 +99,7 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
         "event_pos", F.when(~carried_event, F.col("row_idx"))
     )
     folded = seg.groupBy("file_seq", "run_no").agg(
-        F.first(parse_int("gamePk", wide=True)).alias("gamepk"),
-        F.first(parse_int("atBatIndex")).alias("atbatindex"),
-        F.first(parse_int("playIndex")).alias("playindex"),
-        F.first(parse_int("runnerid", wide=True)).alias("runnerid"),
+        *[F.first(k).alias(f"key_{k}") for k in RUNNER_KEY_TEXT],
         F.max_by("playid", "row_idx").alias("playid"),
         F.max_by("runnerfullname", "row_idx").alias("runnerfullname"),
         F.min_by("origin", "row_idx").alias("startbase"),
@@ -112,6 +109,14 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
         F.max_by("event_type", "event_pos").alias("eventtype"),
         F.max_by("movement_reason", "reason_pos").alias("movementreason"),
     )
+    # Every segment of a run has the same key text, so keys are parsed once per run.
+    folded = folded.select(
+        "*",
+        parse_int("key_gamePk", wide=True).alias("gamepk"),
+        parse_int("key_atBatIndex").alias("atbatindex"),
+        parse_int("key_playIndex").alias("playindex"),
+        parse_int("key_runnerid", wide=True).alias("runnerid"),
+    )
     return folded.select(
         *[c for c in FOLD_COLUMNS if c not in ("is_risp", "is_firsttothird", "is_secondtohome")],
         is_risp().alias("is_risp"),

@@ -81,11 +81,18 @@ def load_feed(
 
     ``stored`` seeds the table with an existing one (its rows count as the
     earliest arrivals); without it the first commit starts from an empty table.
+    The file list handed to each commit is broadcast: it holds at most
+    ``files_per_commit`` file ids (all accepted file ids when unset), never rows.
     """
     spec = FEED_LOADS[feed]
     budget = budget or CommitBudget(None)
     rows = feed_rows(feed_table, feed_files, feed)
-    report = spec.report(feed_files, rows, skip_bad)
+    # The report is one row per file; writing it once keeps the checks from
+    # running again for every use of it, and leaves a record of the decision.
+    report = write_snapshot(
+        spec.report(feed_files, rows, skip_bad),
+        storage.snapshot_path(f"{out_dir}/_reports/{feed}", 0, -1),
+    )
     table_dir = f"{out_dir}/{spec.table}"
     latest = storage.latest_snapshot(spark, table_dir)
     done_upto = latest.last_file_seq if latest else None
@@ -95,14 +102,14 @@ def load_feed(
     # One row per accepted file: the list of file ids, never feed rows.
     files = [r.file_seq for r in todo.select("file_seq").orderBy("file_seq").collect()]
     batch = latest.batch if latest else 0
-    if latest is None:
-        if budget.spent():
-            return report
-        base = stored if stored is not None else spark.createDataFrame([], spec.schema)
-        write_snapshot(base.select(*spec.schema.fieldNames()),
-                       storage.snapshot_path(table_dir, 0, -1))
-        budget.take()
-    step = files_per_commit or max(len(files), 1)
+    if latest is None and not files:
+        # Nothing accepted: the table is the stored one (or empty) as it stands.
+        if not budget.spent():
+            base = stored if stored is not None else spark.createDataFrame([], spec.schema)
+            write_snapshot(base.select(*spec.schema.fieldNames()), storage.snapshot_path(table_dir, 0, -1))
+            budget.take()
+        return report
+    step = files_per_commit or len(files)
     for i in range(0, len(files), step):
         if budget.spent():
             break
@@ -113,6 +120,8 @@ def load_feed(
             F.broadcast(chunk_df), "file_seq", "left_semi"
         )
         current = current_table(spark, out_dir, spec.table, spec.schema)
+        if current is None:
+            current = stored
         batch += 1
         write_snapshot(spec.merge(current, chunk_rows), storage.snapshot_path(table_dir, batch, chunk[-1]))
         budget.take()
