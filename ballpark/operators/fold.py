@@ -123,3 +123,66 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
         is_first_to_third().alias("is_firsttothird"),
         is_second_to_home().alias("is_secondtohome"),
     )
+
+
+# Reference SQL -------------------------------------------------------------
+# The fold stated as a sequential reduce over each run's ordered segments.
+
+def runner_fold_sql(normalize_home: bool = False, source: str = "runner_feed") -> str:
+    from ballpark.functions.parsing import sql_int
+
+    later_out = "CASE WHEN cur.ob = '4B' THEN 'HM' ELSE cur.ob END" if normalize_home else "cur.ob"
+    return f"""
+WITH seg AS (
+  SELECT file_seq, row_idx, gamePk, atBatIndex, playIndex, runnerid,
+         coalesce(originBase, '') AS origin, coalesce(start, '') AS st, coalesce("end", '') AS en,
+         coalesce(outBase, '') AS ob, coalesce(isOut = 'True', false) AS so,
+         coalesce(eventType, '') AS et, coalesce(movementReason, '') AS mr,
+         CASE WHEN playId <> '' THEN lower(playId) END AS pid, coalesce(runnerfullname, '') AS nm,
+         CASE WHEN lag(row_idx) OVER w IS NULL
+                OR gamePk IS DISTINCT FROM lag(gamePk) OVER w
+                OR atBatIndex IS DISTINCT FROM lag(atBatIndex) OVER w
+                OR playIndex IS DISTINCT FROM lag(playIndex) OVER w
+                OR runnerid IS DISTINCT FROM lag(runnerid) OVER w THEN 1 ELSE 0 END AS brk
+  FROM {source} WINDOW w AS (PARTITION BY file_seq ORDER BY row_idx)),
+runs AS (
+  SELECT *, sum(brk) OVER (PARTITION BY file_seq ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM seg),
+states AS (
+  SELECT file_seq, run_no, row_idx, gamePk, atBatIndex, playIndex, runnerid,
+         struct_pack(
+           sb := CASE WHEN origin = '' THEN 'B' ELSE origin END,
+           eb := CASE WHEN so THEN (CASE WHEN ob = '4B' THEN 'HM' ELSE ob END)
+                      WHEN en = 'score' THEN 'HM' ELSE en END,
+           rb := CASE WHEN so THEN NULL WHEN en = 'score' THEN 'HM' ELSE en END,
+           o := so, e := et, m := mr,
+           st := st, en := en, ob := ob, so := so, et := et, mr := mr, pid := pid, nm := nm) AS s
+  FROM runs),
+folded AS (
+  SELECT file_seq, run_no, first(gamePk) AS gamePk, first(atBatIndex) AS atBatIndex,
+         first(playIndex) AS playIndex, first(runnerid) AS runnerid,
+         list_reduce(list(s ORDER BY row_idx), lambda acc, cur: struct_pack(
+           sb := acc.sb,
+           eb := CASE WHEN cur.so THEN {later_out} WHEN cur.en = 'score' THEN 'HM'
+                      ELSE greatest(cur.en, acc.eb) END,
+           rb := CASE WHEN cur.so THEN acc.rb WHEN cur.en = 'score' THEN 'HM'
+                      ELSE greatest(cur.en, acc.eb) END,
+           o := cur.so OR acc.o,
+           e := CASE WHEN acc.st < cur.st THEN acc.e ELSE cur.et END,
+           m := CASE WHEN NOT cur.so AND cur.en <> 'score' AND cur.en < acc.eb THEN acc.m ELSE cur.mr END,
+           st := cur.st, en := cur.en, ob := cur.ob, so := cur.so, et := cur.et, mr := cur.mr,
+           pid := cur.pid, nm := cur.nm)) AS f
+  FROM states GROUP BY file_seq, run_no)
+SELECT file_seq, CAST(run_no AS BIGINT) AS run_no,
+       {sql_int('gamePk', True)} AS gamepk, {sql_int('atBatIndex')} AS atbatindex,
+       {sql_int('playIndex')} AS playindex, {sql_int('runnerid', True)} AS runnerid,
+       f.pid AS playid, f.nm AS runnerfullname, f.sb AS startbase, f.eb AS endbase, f.rb AS reachedbase,
+       f.o AS is_out, f.e AS eventtype, f.m AS movementreason,
+       f.sb IN ('2B', '3B') AS is_risp,
+       coalesce(f.sb = '1B' AND f.eb = '3B' AND f.e <> 'home_run', false) AS is_firsttothird,
+       coalesce(f.sb = '2B' AND f.eb = 'HM' AND f.e <> 'home_run', false) AS is_secondtohome
+FROM folded"""
+
+
+RUNNER_SEGMENT_FOLD_SQL = runner_fold_sql()
+RUNNER_PLAYS_HOME_NORMALIZED_SQL = runner_fold_sql(normalize_home=True)

@@ -374,3 +374,33 @@ WHERE changed_columns <> ''"""
 
 
 IGNORED_SAME_DATE_CORRECTIONS_SQL = _ignored_same_date_sql()
+
+
+def _load_runner_plays_sql() -> str:
+    from ballpark.operators.fold import runner_fold_sql
+    from ballpark.operators.quality import _report_sql
+
+    source = (
+        f"(SELECT * FROM runner_feed WHERE file_seq IN (SELECT file_seq FROM ({_report_sql()}) r "
+        f"WHERE feed = 'runners' AND status = 'loaded'))"
+    )
+    values = [c for c in RUNNER_PLAY_COLUMNS if c not in RUNNER_PLAY_KEY]
+    struct = ", ".join(f"{c} := {c}" for c in values)
+    return f"""
+SELECT gamepk, atbatindex, playindex, runnerid, unnest(w) FROM (
+  SELECT gamepk, atbatindex, playindex, runnerid,
+         arg_min(struct_pack({struct}), (file_seq, run_no)) AS w
+  FROM ({runner_fold_sql(source=source)}) f
+  GROUP BY gamepk, atbatindex, playindex, runnerid) x"""
+
+
+LOAD_RUNNER_PLAYS_SQL = _load_runner_plays_sql()
+
+APPEND_RUNNER_PLAYS_TO_TABLE_SQL = f"""
+SELECT * FROM runner_play
+UNION ALL
+SELECT * FROM ({LOAD_RUNNER_PLAYS_SQL}) n
+WHERE NOT EXISTS (SELECT 1 FROM runner_play s
+                  WHERE s.gamepk = n.gamepk AND s.atbatindex = n.atbatindex
+                    AND s.playindex = n.playindex AND s.runnerid = n.runnerid)
+"""
