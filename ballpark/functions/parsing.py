@@ -68,7 +68,7 @@ def fails(raw: str | Column, parsed: Column) -> Column:
     return _col(raw).isNotNull() & parsed.isNull()
 
 
-# The same parsing rules as SQL text, for reference queries over the feeds.
+# The same parsing rules as SQL text, for the SQL statements of the feed queries.
 
 def sql_int(c: str, wide: bool = False) -> str:
     t = "BIGINT" if wide else "INTEGER"

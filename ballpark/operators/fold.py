@@ -125,7 +125,7 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
     )
 
 
-# Reference SQL -------------------------------------------------------------
+# The same queries in SQL, used to check them -------------------------------
 # The fold stated as a sequential reduce over each run's ordered segments.
 
 def runner_fold_sql(normalize_home: bool = False, source: str = "runner_feed") -> str:

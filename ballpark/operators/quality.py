@@ -314,7 +314,7 @@ def required_field_violations(
     return reduce(DataFrame.unionByName, parts).where(F.col("null_rows") > 0)
 
 
-# Reference SQL -------------------------------------------------------------
+# The same queries in SQL, used to check them -------------------------------
 # The same checks stated over the feed tables registered under their names.
 
 def _violation_sql(feed: str, table: str, column: str, failed: str) -> str:

@@ -203,7 +203,7 @@ def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame) -> DataFrame
     return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS)
 
 
-# Reference SQL -------------------------------------------------------------
+# The same queries in SQL, used to check them -------------------------------
 
 def _typed_games_sql(source: str) -> str:
     from ballpark.functions.parsing import sql_date, sql_int, sql_timestamp

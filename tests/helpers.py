@@ -1,4 +1,4 @@
-"""Shared helpers: comparing Spark results with reference SQL run by DuckDB."""
+"""Shared helpers: comparing Spark results with the same queries in SQL run by DuckDB."""
 
 import math
 

@@ -1,7 +1,7 @@
 """Plain-Python, row-by-row statements of the ordered feed rules.
 
 They walk each file's rows in order, keeping the state the rules describe,
-and serve as brute-force references for the Spark operators.
+and serve as brute-force checks of the Spark operators.
 """
 
 import re

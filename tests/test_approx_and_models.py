@@ -33,7 +33,7 @@ def test_heavy_hitters_bounds_on_a_skewed_column(spark):
         assert exact[key] - error * n <= est <= exact[key]
 
 
-def test_approx_top_aggressive_runners_contract(spark):
+def test_approx_top_aggressive_runners_bounds(spark):
     from ballpark.functions.baseball import aggressive_action
 
     rp = read_table(spark, _dir("sf0.1"), "runner_play")

@@ -73,6 +73,7 @@ def test_latest_version_keeps_first_null_dated_row(spark):
 
 
 def test_merge_keeps_stored_rows_on_equal_dates(spark):
+    # Made-up stored game and feed versions.
     stored = spark.createDataFrame(
         [(6, None, None, None, "R", None, None, None, "stored", 1, None, "D", 2, None, None, None)],
         GAME_SCHEMA,

@@ -1,4 +1,4 @@
-"""Runs, the segment fold and the running score against row-by-row references."""
+"""Runs, the segment fold and the running score against row-by-row statements of the same rules."""
 
 import os
 
