@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballpark.operators.scalars import attach_scalar
 
 
 def _misra_gries(key: str, k: int):
@@ -42,10 +41,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFr
     k = int(1.0 / (error / 2.0))  # per-key error N/(k+1) < error/2 * N
     summaries = df.select(key).mapInPandas(_misra_gries(key, k), f"{key} long, est long")
     merged = summaries.groupBy(key).agg(F.sum("est").alias("est"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    threshold = share - error / 2.0
-    return (
-        attach_scalar(merged, total)
-        .where(F.col("est") >= F.lit(threshold) * F.col("_n"))
-        .select(key, F.col("est").cast("double").alias("est"))
+    # The row count is one number; the threshold becomes a literal in the filter.
+    total = df.count()
+    threshold = (share - error / 2.0) * total
+    return merged.where(F.col("est") >= F.lit(threshold)).select(
+        key, F.col("est").cast("double").alias("est")
     )

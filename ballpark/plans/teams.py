@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.baseball import both_scored, is_decided
-from ballpark.operators.scalars import attach_scalar
 
 
 def team_sides(game: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -275,10 +274,10 @@ FROM (SELECT DISTINCT teamid FROM s) t LEFT JOIN best b ON t.teamid IS NOT DISTI
 def runs_per_half_inning_distribution(linescore: DataFrame) -> DataFrame:
     """Half-innings per runs value and their share of all half-innings."""
     per_value = linescore.groupBy("runs").agg(F.count(F.lit(1)).alias("half_innings"))
-    total = linescore.agg(F.count(F.lit(1)).alias("_total"))
-    return attach_scalar(per_value, total).select(
-        "runs", "half_innings", (F.col("half_innings") / F.col("_total")).alias("share")
-    )
+    # The total is one number; it comes back to the driver as a literal.
+    total = linescore.count()
+    share = F.col("half_innings") / F.lit(total) if total else F.lit(None).cast("double")
+    return per_value.select("runs", "half_innings", share.alias("share"))
 
 
 RUNS_PER_HALF_INNING_DISTRIBUTION_SQL = """
