@@ -461,3 +461,13 @@ def team_elo_ratings(spark, tables_dir):
 
     (game,) = _t(spark, tables_dir, "game")
     return ratings.team_elo_ratings(game)
+
+
+def team_run_differential_trend(spark, tables_dir):
+    (game,) = _t(spark, tables_dir, "game")
+    return teams.team_run_differential_trend(game)
+
+
+def runs_charged_by_pitcher(spark, tables_dir):
+    ff, rf = _t(spark, tables_dir, "feed_files", "runner_feed")
+    return runners.runs_charged_by_pitcher(ff, rf)

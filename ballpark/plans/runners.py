@@ -170,3 +170,58 @@ def approx_distinct_runners(runner_play: DataFrame, game: DataFrame, rsd: float
         .groupBy("gametype")
         .agg(F.approx_count_distinct("runnerid", rsd).cast("double").alias("approx_runners"))
     )
+
+
+def runs_charged_by_pitcher(feed_files: DataFrame, runner_feed: DataFrame) -> DataFrame:
+    """Runs, earned runs and runs batted in charged to each responsible pitcher.
+
+    Scoring segments (``end`` = 'score') of the runners files the load accepts;
+    a runner's run on a play counts once, from its first arrival, so games
+    sent again do not count twice.  The key columns are parsed like the load
+    parses them.
+    """
+    from ballpark.functions.parsing import parse_flag, parse_int
+    from ballpark.operators import quality
+    from ballpark.operators.versions import first_arrivals, with_arrival
+    from ballpark.sources.tables import feed_rows
+
+    rows = feed_rows(runner_feed, feed_files, "runners")
+    loaded = quality.loaded_rows(rows, quality.runners_report(feed_files, rows), "runners")
+    scored = loaded.where(F.col("end") == "score").select(
+        "file_seq", "row_idx",
+        parse_int("gamePk", wide=True).alias("gamepk"), parse_int("atBatIndex").alias("atbatindex"),
+        parse_int("playIndex").alias("playindex"), parse_int("runnerid", wide=True).alias("runnerid"),
+        parse_int("responsiblepitcherid", wide=True).alias("pitcherid"),
+        parse_flag("earned").alias("earned"), parse_flag("rbi").alias("rbi"),
+    )
+    keys = ["gamepk", "atbatindex", "playindex", "runnerid"]
+    runs = first_arrivals(with_arrival(scored, 1), keys, keys + ["pitcherid", "earned", "rbi"])
+    return runs.groupBy("pitcherid").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(F.col("earned"), 1)).alias("earned_runs"),
+        F.count(F.when(F.col("rbi"), 1)).alias("rbi_runs"),
+    )
+
+
+def _runs_charged_sql() -> str:
+    from ballpark.functions.parsing import sql_int
+    from ballpark.operators.quality import _report_sql
+
+    return f"""
+WITH loaded AS (SELECT file_seq FROM ({_report_sql()}) r WHERE feed = 'runners' AND status = 'loaded'),
+s AS (
+  SELECT file_seq, row_idx, {sql_int('gamePk', True)} AS gamepk, {sql_int('atBatIndex')} AS atbatindex,
+         {sql_int('playIndex')} AS playindex, {sql_int('runnerid', True)} AS runnerid,
+         {sql_int('responsiblepitcherid', True)} AS pitcherid,
+         coalesce(earned = 'True', false) AS earned, coalesce(rbi = 'True', false) AS rbi
+  FROM runner_feed WHERE "end" = 'score' AND file_seq IN (SELECT file_seq FROM loaded)),
+f AS (
+  SELECT arg_min(struct_pack(p := pitcherid, e := earned, r := rbi), (file_seq, row_idx)) AS w
+  FROM s GROUP BY gamepk, atbatindex, playindex, runnerid)
+SELECT w.p AS pitcherid, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE w.e) AS BIGINT) AS earned_runs,
+       CAST(count(*) FILTER (WHERE w.r) AS BIGINT) AS rbi_runs
+FROM f GROUP BY w.p"""
+
+
+RUNS_CHARGED_BY_PITCHER_SQL = _runs_charged_sql()

@@ -493,3 +493,30 @@ UNION ALL
 SELECT 'runner_play', gamepk, CAST(count(*) AS BIGINT)
 FROM runner_play WHERE gamepk NOT IN (SELECT gamepk FROM game) GROUP BY gamepk
 """
+
+
+def team_run_differential_trend(game: DataFrame, games: int = 10) -> DataFrame:
+    """Each team's run differential over its last ``games`` games, after every game."""
+    sides = team_sides(game.where(F.col("gamedate").isNotNull()), ["gamedate"])
+    order = Window.partitionBy("teamid").orderBy("gamedate", "gamepk")
+    recent = order.rowsBetween(-(games - 1), Window.currentRow)
+    diff = F.col("runs_for") - F.col("runs_against")
+    return sides.select(
+        "teamid", "gamepk", "gamedate",
+        F.row_number().over(order).cast("bigint").alias("game_no"),
+        diff.alias("run_diff"),
+        F.sum(diff).over(recent).cast("bigint").alias("recent_run_diff"),
+        F.count(F.lit(1)).over(recent).alias("recent_games"),
+    )
+
+
+TEAM_RUN_DIFFERENTIAL_TREND_SQL = f"""
+SELECT teamid, gamepk, gamedate, CAST(row_number() OVER w AS BIGINT) AS game_no,
+       runs_for - runs_against AS run_diff,
+       CAST(sum(runs_for - runs_against) OVER r AS BIGINT) AS recent_run_diff,
+       CAST(count(*) OVER r AS BIGINT) AS recent_games
+FROM {_SIDES_SQL} s
+WHERE gamedate IS NOT NULL
+WINDOW w AS (PARTITION BY teamid ORDER BY gamedate, gamepk),
+       r AS (PARTITION BY teamid ORDER BY gamedate, gamepk ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
