@@ -92,16 +92,22 @@ def upsert_latest(
 
 
 def insert_if_absent(
-    stored: DataFrame | None, batch: DataFrame, keys: list[str], columns: list[str]
+    stored: DataFrame | None,
+    batch: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    only_new: bool = False,
 ) -> DataFrame:
     """Add batch rows whose key is not stored; the first arrival per key wins.
 
     Stored rows pass through untouched: only their key columns are shuffled,
-    for the anti-join that keeps already-stored keys out of the batch.
+    for the anti-join that keeps already-stored keys out of the batch.  With
+    ``only_new`` just the added rows are returned, so an append-only table
+    can store them as a new part instead of rewriting itself.
     """
     rows = with_arrival(batch.select("file_seq", "row_idx", *columns), 1)
     new = first_arrivals(rows, keys, columns)
     if stored is None:
         return new
     new = new.join(stored.select(*keys), keys, "left_anti")
-    return stored.select(*columns).unionByName(new)
+    return new if only_new else stored.select(*columns).unionByName(new)

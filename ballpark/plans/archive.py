@@ -2,8 +2,10 @@
 
 ``load_archive`` gates each feed on its own, then applies the accepted files
 of each feed in ``file_seq`` order, in commits of at most ``files_per_commit``
-files.  Every commit merges its files into the table's newest committed
-snapshot and writes a new snapshot named after the last file it includes.  A
+files.  Every commit merges its files into the table as committed so far and writes
+a snapshot named after the last file it includes: the whole new table for
+games (versions replace rows), only the added rows for the append-only
+linescore and runner_play tables.  A
 restarted load reads those names and continues after the last committed file
 of each feed, so no file is applied twice or lost.  This is exact because
 every merge is order-respecting: the stored table counts as the earliest
@@ -29,24 +31,39 @@ from ballpark.sources.tables import feed_rows
 
 @dataclass(frozen=True)
 class FeedLoad:
+    """How one feed loads: its table, checks, merge rule and storage.
+
+    ``append_only`` tables never change a stored row, so each commit stores
+    only its new rows as another part and the table is the union of its
+    committed parts; other tables store a whole new snapshot per commit.
+    """
+
     feed: str
     table: str
     schema: object
     report: Callable[..., DataFrame]
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    merge: Callable[..., DataFrame]
+    append_only: bool
 
 
 FEED_LOADS = {
-    "games": FeedLoad("games", "game", GAME_SCHEMA, quality.games_report, loads.merge_games),
+    "games": FeedLoad("games", "game", GAME_SCHEMA, quality.games_report, loads.merge_games, False),
     "linescores": FeedLoad(
-        "linescores", "linescore", LINESCORE_SCHEMA, quality.linescores_report, loads.merge_linescores
+        "linescores", "linescore", LINESCORE_SCHEMA, quality.linescores_report, loads.merge_linescores, True
     ),
     "runners": FeedLoad(
-        "runners", "runner_play", RUNNER_PLAY_SCHEMA, quality.runners_report, loads.merge_runner_plays
+        "runners", "runner_play", RUNNER_PLAY_SCHEMA, quality.runners_report, loads.merge_runner_plays, True
     ),
 }
 
 
+def commit_rows(spec: FeedLoad, current: DataFrame | None, accepted: DataFrame) -> DataFrame:
+    """What one commit stores: the new part of an append-only table, else the whole table."""
+    if spec.append_only and current is not None:
+        return spec.merge(current, accepted, only_new=True)
+    return spec.merge(current, accepted)
+
+
 class CommitBudget:
     """How many more commits this run may make (None: no limit)."""
 
@@ -62,8 +79,13 @@ class CommitBudget:
 
 
 def current_table(spark: SparkSession, out_dir: str, table: str, schema) -> DataFrame | None:
-    snap = storage.latest_snapshot(spark, f"{out_dir}/{table}")
-    return spark.read.schema(schema).parquet(snap.path) if snap else None
+    """The table as committed: its newest snapshot, or all parts of an append-only table."""
+    spec = next(s for s in FEED_LOADS.values() if s.table == table)
+    snaps = storage.committed_snapshots(spark, f"{out_dir}/{table}")
+    if not snaps:
+        return None
+    paths = [s.path for s in snaps] if spec.append_only else [snaps[-1].path]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def load_feed(
@@ -120,10 +142,10 @@ def load_feed(
             F.broadcast(chunk_df), "file_seq", "left_semi"
         )
         current = current_table(spark, out_dir, spec.table, spec.schema)
-        if current is None:
-            current = stored
         batch += 1
-        write_snapshot(spec.merge(current, chunk_rows), storage.snapshot_path(table_dir, batch, chunk[-1]))
+        # The first commit seeds the table with the stored rows, whole.
+        stored_rows = commit_rows(spec, current, chunk_rows) if current is not None else spec.merge(stored, chunk_rows)
+        write_snapshot(stored_rows, storage.snapshot_path(table_dir, batch, chunk[-1]))
         budget.take()
     return report
 

@@ -100,8 +100,11 @@ def load_games(
     return merge_games(stored, quality.loaded_rows(rows, report, "games")), report
 
 
-def merge_games(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
-    """Upsert accepted games feed rows into a stored game table (or into nothing)."""
+def merge_games(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
+    """Upsert accepted games feed rows into a stored game table (or into nothing).
+
+    Versions replace stored rows, so the result is always the whole table.
+    """
     return upsert_latest(stored, typed_game_rows(loaded), GAME_KEY, "gamedate", GAME_COLUMNS)
 
 
@@ -160,9 +163,11 @@ def load_linescores(
     return merge_linescores(stored, quality.loaded_rows(rows, report, "linescores")), report
 
 
-def merge_linescores(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+def merge_linescores(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
     """Score accepted linescores feed rows per file and add the unseen half-innings."""
-    return insert_if_absent(stored, scored_linescore_rows(loaded), LINESCORE_KEY, LINESCORE_COLUMNS)
+    return insert_if_absent(
+        stored, scored_linescore_rows(loaded), LINESCORE_KEY, LINESCORE_COLUMNS, only_new=only_new
+    )
 
 
 def first_arrival_linescores(linescore_feed: DataFrame) -> DataFrame:
@@ -194,13 +199,13 @@ def load_runner_plays(
     return merge_runner_plays(stored, quality.loaded_rows(rows, report, "runners")), report
 
 
-def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
     """Fold accepted runners feed rows per file and add the unseen runner plays.
 
     A run's arrival is its (file, run number), which orders runs like rows.
     """
     folded = fold_runner_segments(loaded).withColumnRenamed("run_no", "row_idx")
-    return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS)
+    return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS, only_new=only_new)
 
 
 # The same queries in SQL, used to check them -------------------------------

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.plans.archive import FEED_LOADS, current_table
+from ballpark.plans.archive import FEED_LOADS, commit_rows, current_table
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
 from ballpark.sources.tables import feed_rows
@@ -55,8 +55,9 @@ def apply_feed_batch(
     if done is not None and done.batch >= batch_id + 1:
         return  # this micro-batch was committed before a restart
     current = current_table(spark, table_dir_root, spec.table, spec.schema)
+    empty = spark.createDataFrame([], spec.schema)
     if current is None:
-        current = spark.createDataFrame([], spec.schema)
+        current = empty
     if _stopped(spark, table_dir):
         return
     rows = feed_rows(batch, feed_files, feed)
@@ -68,10 +69,11 @@ def apply_feed_batch(
             F.broadcast(spark.createDataFrame([(s,) for s in loaded], "file_seq bigint")),
             "file_seq", "left_semi",
         )
-        merged = spec.merge(current, accepted)
+        merged = commit_rows(spec, current, accepted)
         last = loaded[-1]
     else:
-        merged = current
+        # Nothing accepted: still commit the micro-batch, with no change to the table.
+        merged = empty if spec.append_only else current
         last = done.last_file_seq if done else -1
     write_snapshot(merged, storage.snapshot_path(table_dir, batch_id + 1, last))
     if any(r.status != "loaded" for r in statuses):
