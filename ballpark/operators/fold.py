@@ -44,11 +44,15 @@ FOLD_COLUMNS = [
 ]
 
 
-def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -> DataFrame:
+def fold_runner_segments(
+    runner_feed: DataFrame, normalize_home: bool = False, block_rows: int | None = None
+) -> DataFrame:
     """One row per run of segments, keyed by ``(file_seq, run_no)``.
 
     ``normalize_home=True`` records an out at home on a later segment as
-    ``HM`` (the loader's own rule leaves it as ``4B``).
+    ``HM`` (the loader's own rule leaves it as ``4B``).  ``block_rows`` numbers
+    runs in blocks, for files too large for one task (see
+    :func:`ballpark.operators.runs.number_runs`).
     """
     seg = number_runs(
         runner_feed.select(
@@ -56,6 +60,7 @@ def fold_runner_segments(runner_feed: DataFrame, normalize_home: bool = False) -
             "originBase", "start", "end", "outBase", "isOut", "eventType", "movementReason",
         ),
         RUNNER_KEY_TEXT,
+        block_rows=block_rows,
     )
     origin, start, end, out_base = (null_to_empty(c) for c in ("originBase", "start", "end", "outBase"))
     out = parse_flag("isOut")

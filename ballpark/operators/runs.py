@@ -7,6 +7,13 @@ task already parses whole, so this adds no new serial unit and scales with
 the number of files.  Later per-run windows partition by ``(file_seq,
 run_no)``, which the file partitioning already satisfies, so the whole chain
 costs one shuffle.
+
+For files too large for one task, ``block_rows`` numbers runs in two levels
+instead: each block of ``block_rows`` consecutive row numbers is scanned on
+its own, a summary per block (first and last key, runs started inside) is
+combined in a window over the blocks of a file, and the block's offset is
+added back.  The summary has one row per block, so no task ever holds a whole
+file; the price is a second shuffle of the rows for the per-run windows.
 """
 
 from __future__ import annotations
@@ -32,12 +39,16 @@ def _key_changed(keys: list[str]) -> Column:
     return changed
 
 
-def number_runs(df: DataFrame, keys: list[str], run_col: str = "run_no") -> DataFrame:
+def number_runs(
+    df: DataFrame, keys: list[str], run_col: str = "run_no", block_rows: int | None = None
+) -> DataFrame:
     """Add ``run_col``: the 1-based number of the row's run within its file.
 
     A run starts at the file's first row and wherever any key column's text
     differs from the previous row's (NULL equals NULL, no trimming).
     """
+    if block_rows:
+        return _number_runs_in_blocks(df, keys, run_col, block_rows)
     first = F.lag("row_idx").over(file_order()).isNull()
     start = (first | _key_changed(keys)).cast("bigint")
     return df.withColumn(
@@ -46,10 +57,56 @@ def number_runs(df: DataFrame, keys: list[str], run_col: str = "run_no") -> Data
     )
 
 
-def feed_runs(runner_feed: DataFrame) -> DataFrame:
+def _number_runs_in_blocks(df: DataFrame, keys: list[str], run_col: str, block_rows: int) -> DataFrame:
+    block = Window.partitionBy("file_seq", "_block").orderBy("row_idx")
+    changed = F.lit(False)
+    for k in keys:
+        changed = changed | ~F.col(k).eqNullSafe(F.lag(k).over(block))
+    block_first = F.lag("row_idx").over(block).isNull()
+    marked = df.withColumn("_block", F.floor(F.col("row_idx") / F.lit(block_rows))).select(
+        "*",
+        # The key as one comparable value; NULL fields are left out, so NULL and '' differ.
+        F.to_json(F.struct(*keys)).alias("_key"),
+        block_first.alias("_block_first"),
+        (~block_first & changed).cast("bigint").alias("_inner_start"),
+    )
+    blocks = Window.partitionBy("file_seq").orderBy("_block")
+    summary = (
+        marked.groupBy("file_seq", "_block")
+        .agg(
+            F.min_by("_key", "row_idx").alias("_first_key"),
+            F.max_by("_key", "row_idx").alias("_last_key"),
+            F.sum("_inner_start").alias("_inner"),
+        )
+        .withColumn("_prev_last", F.lag("_last_key").over(blocks))
+        .withColumn(
+            "_first_start",
+            (F.col("_prev_last").isNull() | (F.col("_first_key") != F.col("_prev_last"))).cast("bigint"),
+        )
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum(F.col("_inner") + F.col("_first_start")).over(
+                    blocks.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select("file_seq", "_block", "_first_start", "_offset")
+    )
+    start = F.when(F.col("_block_first"), F.col("_first_start")).otherwise(F.col("_inner_start"))
+    numbered = marked.join(summary, ["file_seq", "_block"]).withColumn(
+        run_col,
+        (F.col("_offset") + F.sum(start).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .cast("bigint"),
+    )
+    return numbered.drop("_block", "_key", "_block_first", "_inner_start", "_first_start", "_offset")
+
+
+def feed_runs(runner_feed: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Run number, position in run and run length for every runner feed row."""
     keys = ["gamePk", "atBatIndex", "playIndex", "runnerid"]
-    runs = number_runs(runner_feed.select("file_seq", "row_idx", *keys), keys)
+    runs = number_runs(runner_feed.select("file_seq", "row_idx", *keys), keys, block_rows=block_rows)
     return runs.select(
         "file_seq",
         "row_idx",

@@ -21,7 +21,9 @@ RUNNING_SCORE_COLUMNS = [
 ]
 
 
-def running_score(linescore_feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def running_score(
+    linescore_feed: DataFrame, keep: list[str] | None = None, block_rows: int | None = None
+) -> DataFrame:
     """Every feed row with the batting side's score and lead before it.
 
     Empty or malformed ``runs`` add 0 and are returned NULL; a repeated row
@@ -29,7 +31,7 @@ def running_score(linescore_feed: DataFrame, keep: list[str] | None = None) -> D
     adds nothing.  ``keep`` lists extra input columns to carry through.
     """
     keep = keep or []
-    rows = number_runs(linescore_feed, ["gamePk"], run_col="game_run")
+    rows = number_runs(linescore_feed, ["gamePk"], run_col="game_run", block_rows=block_rows)
     half = parse_int("half")
     runs = parse_int("runs")
     rows = rows.select(

@@ -80,3 +80,14 @@ def test_running_score_matches_sequential_totals(spark, scale):
     got = {(r.file_seq, r.row_idx): (r.battingteam_score, r.battingteam_score_diff)
            for r in running_score(lf).collect()}
     assert got == running_scores(_rows(lf))
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 1000])
+def test_block_numbering_equals_file_numbering(spark, block_rows):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rf = read_table(spark, tables_dir, "runner_feed")
+    assert sorted(feed_runs(rf, block_rows=block_rows).collect()) == sorted(feed_runs(rf).collect())
+    assert sorted(fold_runner_segments(rf, block_rows=block_rows).collect()) == sorted(
+        fold_runner_segments(rf).collect())
+    lf = read_table(spark, tables_dir, "linescore_feed")
+    assert sorted(running_score(lf, block_rows=block_rows).collect()) == sorted(running_score(lf).collect())
