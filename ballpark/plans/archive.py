@@ -57,11 +57,18 @@ FEED_LOADS = {
 }
 
 
-def commit_rows(spec: FeedLoad, current: DataFrame | None, accepted: DataFrame) -> DataFrame:
+# Files with more rows than this are numbered in blocks of this many rows,
+# so that no task holds a whole file (see ballpark.operators.runs).
+BIG_FILE_ROWS = 4_000_000
+
+
+def commit_rows(
+    spec: FeedLoad, current: DataFrame | None, accepted: DataFrame, block_rows: int | None = None
+) -> DataFrame:
     """What one commit stores: the new part of an append-only table, else the whole table."""
     if spec.append_only and current is not None:
-        return spec.merge(current, accepted, only_new=True)
-    return spec.merge(current, accepted)
+        return spec.merge(current, accepted, only_new=True, block_rows=block_rows)
+    return spec.merge(current, accepted, block_rows=block_rows)
 
 
 class CommitBudget:
@@ -121,8 +128,11 @@ def load_feed(
     todo = report.where(F.col("status") == "loaded")
     if done_upto is not None:
         todo = todo.where(F.col("file_seq") > done_upto)
-    # One row per accepted file: the list of file ids, never feed rows.
-    files = [r.file_seq for r in todo.select("file_seq").orderBy("file_seq").collect()]
+    # One row per accepted file: the list of file ids and sizes, never feed rows.
+    listed = todo.select("file_seq", "row_count").orderBy("file_seq").collect()
+    files = [r.file_seq for r in listed]
+    largest = max((r.row_count for r in listed), default=0)
+    block_rows = BIG_FILE_ROWS if largest > BIG_FILE_ROWS else None
     batch = latest.batch if latest else 0
     if latest is None and not files:
         # Nothing accepted: the table is the stored one (or empty) as it stands.
@@ -144,7 +154,10 @@ def load_feed(
         current = current_table(spark, out_dir, spec.table, spec.schema)
         batch += 1
         # The first commit seeds the table with the stored rows, whole.
-        stored_rows = commit_rows(spec, current, chunk_rows) if current is not None else spec.merge(stored, chunk_rows)
+        if current is not None:
+            stored_rows = commit_rows(spec, current, chunk_rows, block_rows)
+        else:
+            stored_rows = spec.merge(stored, chunk_rows, block_rows=block_rows)
         write_snapshot(stored_rows, storage.snapshot_path(table_dir, batch, chunk[-1]))
         budget.take()
     return report

@@ -100,7 +100,9 @@ def load_games(
     return merge_games(stored, quality.loaded_rows(rows, report, "games")), report
 
 
-def merge_games(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
+def merge_games(
+    stored: DataFrame | None, loaded: DataFrame, only_new: bool = False, block_rows: int | None = None
+) -> DataFrame:
     """Upsert accepted games feed rows into a stored game table (or into nothing).
 
     Versions replace stored rows, so the result is always the whole table.
@@ -133,9 +135,11 @@ def conform_to_linescore(linescore_feed: DataFrame) -> DataFrame:
     return linescore_feed.where(~bad).select("file_seq", "row_idx", *cols)
 
 
-def scored_linescore_rows(linescore_feed: DataFrame) -> DataFrame:
+def scored_linescore_rows(linescore_feed: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Feed rows in table shape, with the score and lead before each half-inning."""
-    scored = running_score(linescore_feed, keep=["battingteamid", "hits", "errors", "leftonbase"])
+    scored = running_score(
+        linescore_feed, keep=["battingteamid", "hits", "errors", "leftonbase"], block_rows=block_rows
+    )
     return scored.select(
         "file_seq", "row_idx", "gamepk", "inning", "half",
         parse_int("battingteamid").alias("battingteamid"), "runs",
@@ -163,10 +167,13 @@ def load_linescores(
     return merge_linescores(stored, quality.loaded_rows(rows, report, "linescores")), report
 
 
-def merge_linescores(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
+def merge_linescores(
+    stored: DataFrame | None, loaded: DataFrame, only_new: bool = False, block_rows: int | None = None
+) -> DataFrame:
     """Score accepted linescores feed rows per file and add the unseen half-innings."""
     return insert_if_absent(
-        stored, scored_linescore_rows(loaded), LINESCORE_KEY, LINESCORE_COLUMNS, only_new=only_new
+        stored, scored_linescore_rows(loaded, block_rows), LINESCORE_KEY, LINESCORE_COLUMNS,
+        only_new=only_new,
     )
 
 
@@ -199,12 +206,14 @@ def load_runner_plays(
     return merge_runner_plays(stored, quality.loaded_rows(rows, report, "runners")), report
 
 
-def merge_runner_plays(stored: DataFrame | None, loaded: DataFrame, only_new: bool = False) -> DataFrame:
+def merge_runner_plays(
+    stored: DataFrame | None, loaded: DataFrame, only_new: bool = False, block_rows: int | None = None
+) -> DataFrame:
     """Fold accepted runners feed rows per file and add the unseen runner plays.
 
     A run's arrival is its (file, run number), which orders runs like rows.
     """
-    folded = fold_runner_segments(loaded).withColumnRenamed("run_no", "row_idx")
+    folded = fold_runner_segments(loaded, block_rows=block_rows).withColumnRenamed("run_no", "row_idx")
     return insert_if_absent(stored, folded, RUNNER_PLAY_KEY, RUNNER_PLAY_COLUMNS, only_new=only_new)
 
 

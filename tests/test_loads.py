@@ -163,3 +163,14 @@ def test_append_to_stored_keeps_stored_values(spark, sf001):
     assert out.groupBy(*key).count().where("count > 1").count() == 0
     kept = out.join(stored, key, "left_semi")
     assert rows_of(kept.collect()) == rows_of(stored.dropDuplicates(key).collect())
+
+
+def test_loads_number_big_files_in_blocks(spark, monkeypatch):
+    feeds = _feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    plain_dir, blocked_dir = _dir(spark, "plain"), _dir(spark, "blocked")
+    archive.load_archive(spark, *feeds, plain_dir)
+    monkeypatch.setattr(archive, "BIG_FILE_ROWS", 5)
+    archive.load_archive(spark, *feeds, blocked_dir)
+    a, b = archive.loaded_tables(spark, plain_dir), archive.loaded_tables(spark, blocked_dir)
+    for t in a:
+        assert rows_of(a[t].collect()) == rows_of(b[t].collect()), t
