@@ -8,7 +8,6 @@ folder (``spark.checkpoint.dir``) and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ballpark.operators import quality
 from ballpark.operators.fold import fold_runner_segments

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions.parsing import parse_int, parse_timestamp
 from ballpark.operators.versions import latest_versions, with_arrival
-from ballpark.plans.loads import typed_game_rows, clean_game_rows
+from ballpark.plans.loads import clean_game_rows
 from ballpark.schemas import GAME_COLUMNS, GAME_KEY
 from ballpark.sources.tables import feed_rows
 
@@ -186,15 +186,6 @@ def feed_quality_summary(report: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "game_version_history",
-    "feed_arrival_lag",
-    "ignored_same_date_corrections",
-    "duplicate_key_violations",
-    "feed_quality_summary",
-    "typed_game_rows",
-]
-
 
 def _quality_summary_sql() -> str:
     from ballpark.operators.quality import FILE_ACCEPTANCE_REPORT_SQL

@@ -1,7 +1,5 @@
 """Plan shape: no pairing of whole tables, no Python after ingestion, one shuffle for the fold."""
 
-import os
-
 import pytest
 
 from ballpark import jobs
