@@ -26,7 +26,7 @@ from ballpark.plans import loads
 from ballpark.schemas import GAME_SCHEMA, LINESCORE_SCHEMA, RUNNER_PLAY_SCHEMA
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
-from ballpark.sources.tables import feed_rows
+from ballpark.sources.tables import feed_rows, keep_ids
 
 
 @dataclass(frozen=True)
@@ -110,8 +110,9 @@ def load_feed(
 
     ``stored`` seeds the table with an existing one (its rows count as the
     earliest arrivals); without it the first commit starts from an empty table.
-    The file list handed to each commit is broadcast: it holds at most
-    ``files_per_commit`` file ids (all accepted file ids when unset), never rows.
+    The file list handed to each commit holds at most ``files_per_commit``
+    file ids (all accepted file ids when unset), never rows; it is broadcast
+    only while it is short (see :func:`ballpark.sources.tables.keep_ids`).
     """
     spec = FEED_LOADS[feed]
     budget = budget or CommitBudget(None)
@@ -146,11 +147,8 @@ def load_feed(
         if budget.spent():
             break
         chunk = files[i:i + step]
-        chunk_df = spark.createDataFrame([(s,) for s in chunk], "file_seq bigint")
         # The range filter reaches the Parquet scan; the semi-join keeps exactly the chunk.
-        chunk_rows = rows.where(F.col("file_seq").between(chunk[0], chunk[-1])).join(
-            F.broadcast(chunk_df), "file_seq", "left_semi"
-        )
+        chunk_rows = keep_ids(rows.where(F.col("file_seq").between(chunk[0], chunk[-1])), "file_seq", chunk)
         current = current_table(spark, out_dir, spec.table, spec.schema)
         batch += 1
         # The first commit seeds the table with the stored rows, whole.

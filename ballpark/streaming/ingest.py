@@ -19,12 +19,11 @@ restarts too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ballpark.plans.archive import FEED_LOADS, commit_rows, current_table
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
-from ballpark.sources.tables import feed_rows
+from ballpark.sources.tables import feed_rows, keep_ids
 
 
 def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -65,10 +64,7 @@ def apply_feed_batch(
     statuses = report.select("file_seq", "status").collect()  # one row per file of the batch
     loaded = sorted(r.file_seq for r in statuses if r.status == "loaded")
     if loaded:
-        accepted = rows.join(
-            F.broadcast(spark.createDataFrame([(s,) for s in loaded], "file_seq bigint")),
-            "file_seq", "left_semi",
-        )
+        accepted = keep_ids(rows, "file_seq", loaded)
         merged = commit_rows(spec, current, accepted)
         last = loaded[-1]
     else:
