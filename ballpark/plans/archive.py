@@ -176,11 +176,24 @@ def load_archive(
     ``max_commits`` bounds the work of one run; calling again with the same
     ``out_dir`` resumes where the previous run stopped.
     """
-    budget = CommitBudget(max_commits)
-    reports = [
-        load_feed(spark, feed, feed_files, table, out_dir, files_per_commit, budget=budget)
-        for feed, table in (("games", game_feed), ("linescores", linescore_feed), ("runners", runner_feed))
-    ]
+    feeds = (("games", game_feed), ("linescores", linescore_feed), ("runners", runner_feed))
+    if max_commits is None:
+        # The feeds are independent, so their jobs are submitted side by side
+        # and share the cluster; a bounded run keeps the feeds in order.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+            futures = [
+                pool.submit(load_feed, spark, feed, feed_files, table, out_dir, files_per_commit)
+                for feed, table in feeds
+            ]
+            reports = [f.result() for f in futures]
+    else:
+        budget = CommitBudget(max_commits)
+        reports = [
+            load_feed(spark, feed, feed_files, table, out_dir, files_per_commit, budget=budget)
+            for feed, table in feeds
+        ]
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
