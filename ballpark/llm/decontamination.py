@@ -82,4 +82,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
 def remove_leaked(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that contain no item, with all their columns.  A row without an id stays."""
     leaked = find_leaks(docs, items, shingle_words, threshold).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == F.col("leaked_id"), "left_anti")
+    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")

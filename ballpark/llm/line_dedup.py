@@ -50,7 +50,8 @@ def suffix_ranks(lines: DataFrame, depth: int) -> tuple[DataFrame, list[int]]:
     Only suffixes whose first line is repeated are kept.  A rank is null where
     the longer prefix occurs once.  Ranks follow the order of the line ids.
     """
-    repeated = lines.groupBy("r1").count().where("count > 1").select(F.col("r1").alias("k"))
+    # Written first, so that the join below has its own shuffle, whose partitions can be split where a line is very common.
+    repeated = written(lines.groupBy("r1").count().where("count > 1").select(F.col("r1").alias("k")), "repeated-lines")
     ranked = written(lines.join(repeated, F.col("r1") == F.col("k"), "left_semi"), "suffixes")
     sizes = [1]
     while sizes[-1] * 2 <= depth:
@@ -92,7 +93,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     found = written(found.where("a is not null and b is not null"), "runs")
     first = found.groupBy(F.col("n").alias("n_"), F.col("a").alias("a_"), F.col("b").alias("b_")).agg(F.min(F.struct("d", "t", "s")).alias("first"), F.count("*").alias("copies"))
     same = (F.col("n") == F.col("n_")) & (F.col("a") == F.col("a_")) & (F.col("b") == F.col("b_"))
-    later = found.join(first.where("copies > 1"), same).where(F.struct("d", "t", "s") > F.col("first"))
+    first = written(first.where("copies > 1"), "first-runs")
+    later = found.join(first, same).where(F.struct("d", "t", "s") > F.col("first"))
     return later.select("d", "t", F.explode("ps").alias("p")).distinct()
 
 

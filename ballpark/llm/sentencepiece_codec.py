@@ -262,10 +262,10 @@ class Codec:
                 score = self._byte_score * len(raw)
                 ending[i + 1].append((i, score, tuple(self._bytes[b] for b in raw)))
                 best[i + 1] = max(best[i + 1], so_far + score)
-        # Queue entries: minus (exact best score of the rest + score so far), a tie-break, position, score so far, ids so far.
-        queue, count, found = [(-best[n], 0, n, 0.0, None)], 0, []
+        # Entries: minus the exact best total, rounded so that equal ones tie and the most advanced goes first; position; order; score and ids so far.
+        queue, count, found = [(round(-best[n], 6), n, 0, 0.0, None)], 0, []
         while queue and len(found) < n_best:
-            _, _, at, done, tail = heapq.heappop(queue)
+            _, at, _, done, tail = heapq.heappop(queue)
             if at == 0:
                 ids = []
                 while tail is not None:
@@ -275,7 +275,7 @@ class Codec:
                 continue
             for start, score, ids in ending[at]:
                 count += 1
-                heapq.heappush(queue, (-(best[start] + score + done), count, start, score + done, (ids, tail)))
+                heapq.heappush(queue, (round(-(best[start] + score + done), 6), start, count, score + done, (ids, tail)))
         return found
 
     def encode(self, texts: list[str]) -> Encoded:

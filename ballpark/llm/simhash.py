@@ -167,4 +167,4 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int
     """
     groups = near_duplicates(docs, shingle_words, radius)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
