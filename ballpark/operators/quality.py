@@ -47,8 +47,7 @@ def _checks_to_rows(df: DataFrame, feed: str, checks: list[tuple[str, Column]])
         ]
     )
     return (
-        df.select("file_seq", "row_idx", F.explode(pairs).alias("c"))
-        .where(F.col("c.failed"))
+        df.select("file_seq", "row_idx", F.explode(F.filter(pairs, lambda p: p["failed"])).alias("c"))
         .select(
             F.lit(feed).alias("feed"), "file_seq", "row_idx",
             F.col("c.column_name").alias("column_name"), F.col("c.raw_value").alias("raw_value"),
@@ -56,16 +55,22 @@ def _checks_to_rows(df: DataFrame, feed: str, checks: list[tuple[str, Column]])
     )
 
 
-def game_feed_violations(game_feed: DataFrame, require_key: bool = True) -> DataFrame:
-    """Games feed values that fail their type; with ``require_key`` a NULL key fails too."""
+def game_checks(require_key: bool = True) -> list[tuple[str, Column]]:
+    """Per typed games column, whether its text fails; with ``require_key`` a NULL key fails too."""
     key_bad = fails("gamepk", parse_int("gamepk", wide=True))
     if require_key:
         key_bad = F.col("gamepk").isNull() | key_bad
-    checks = [("gamepk", key_bad)]
-    checks.append(("gamedate", fails("gamedate", parse_timestamp("gamedate"))))
-    checks.append(("officialdate", fails("officialdate", parse_date("officialdate"))))
-    checks += [(c, fails(c, parse_int(c))) for c in GAME_INT_COLUMNS]
-    checks.sort(key=lambda nc: game_feed.columns.index(nc[0]))
+    return [
+        ("gamepk", key_bad),
+        ("gamedate", fails("gamedate", parse_timestamp("gamedate"))),
+        ("officialdate", fails("officialdate", parse_date("officialdate"))),
+        *((c, fails(c, parse_int(c))) for c in GAME_INT_COLUMNS),
+    ]
+
+
+def game_feed_violations(game_feed: DataFrame, require_key: bool = True) -> DataFrame:
+    """Games feed values that fail their type; with ``require_key`` a NULL key fails too."""
+    checks = sorted(game_checks(require_key), key=lambda nc: game_feed.columns.index(nc[0]))
     return _checks_to_rows(game_feed, "games", checks)
 
 

@@ -57,9 +57,9 @@ FEED_LOADS = {
 }
 
 
-# Files with more rows than this are numbered in blocks of this many rows,
-# so that no task holds a whole file (see ballpark.operators.runs).
-BIG_FILE_ROWS = 4_000_000
+# Files are numbered in blocks of this many rows, so that no task holds a
+# whole file (see ballpark.operators.runs).
+BLOCK_ROWS = 1_000_000
 
 
 def commit_rows(
@@ -111,8 +111,7 @@ def load_feed(
     ``stored`` seeds the table with an existing one (its rows count as the
     earliest arrivals); without it the first commit starts from an empty table.
     The file list handed to each commit holds at most ``files_per_commit``
-    file ids (all accepted file ids when unset), never rows; it is broadcast
-    only while it is short (see :func:`ballpark.sources.tables.keep_ids`).
+    file ids (all accepted file ids when unset), never rows.
     """
     spec = FEED_LOADS[feed]
     budget = budget or CommitBudget(None)
@@ -129,11 +128,8 @@ def load_feed(
     todo = report.where(F.col("status") == "loaded")
     if done_upto is not None:
         todo = todo.where(F.col("file_seq") > done_upto)
-    # One row per accepted file: the list of file ids and sizes, never feed rows.
-    listed = todo.select("file_seq", "row_count").orderBy("file_seq").collect()
-    files = [r.file_seq for r in listed]
-    largest = max((r.row_count for r in listed), default=0)
-    block_rows = BIG_FILE_ROWS if largest > BIG_FILE_ROWS else None
+    # One row per accepted file: the list of file ids, never feed rows.
+    files = [r.file_seq for r in todo.select("file_seq").orderBy("file_seq").collect()]
     batch = latest.batch if latest else 0
     if latest is None and not files:
         # Nothing accepted: the table is the stored one (or empty) as it stands.
@@ -153,9 +149,9 @@ def load_feed(
         batch += 1
         # The first commit seeds the table with the stored rows, whole.
         if current is not None:
-            stored_rows = commit_rows(spec, current, chunk_rows, block_rows)
+            stored_rows = commit_rows(spec, current, chunk_rows, BLOCK_ROWS)
         else:
-            stored_rows = spec.merge(stored, chunk_rows, block_rows=block_rows)
+            stored_rows = spec.merge(stored, chunk_rows, block_rows=BLOCK_ROWS)
         write_snapshot(stored_rows, storage.snapshot_path(table_dir, batch, chunk[-1]))
         budget.take()
     return report

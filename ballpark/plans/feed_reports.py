@@ -78,7 +78,7 @@ def feed_arrival_lag(feed_files: DataFrame, game_feed: DataFrame, linescore_feed
     arrivals = feed_files.select(
         F.col("file_seq").alias("first_file_seq"), F.col("received_at").alias("first_seen")
     )
-    lag_seconds = F.expr("timestampdiff(SECOND, game_time, first_seen)")
+    lag_seconds = F.expr("timestampdiff(MICROSECOND, game_time, first_seen)") / 1e6
     return (
         first.join(times, "gamepk", "inner")
         .join(arrivals, "first_file_seq", "left")

@@ -77,8 +77,8 @@ def typed_games_from_files(game_rows: DataFrame) -> DataFrame:
 
 def clean_game_rows(game_feed: DataFrame) -> DataFrame:
     """Parsed games rows with no value that fails its type (and a present key)."""
-    bad = quality.game_feed_violations(game_feed).select("file_seq", "row_idx").distinct()
-    return typed_game_rows(game_feed.join(bad, ["file_seq", "row_idx"], "left_anti"))
+    failed = F.greatest(*(F.coalesce(bad, F.lit(False)) for _, bad in quality.game_checks()))
+    return typed_game_rows(game_feed.where(~failed))
 
 
 def latest_game_versions(game_feed: DataFrame) -> DataFrame:

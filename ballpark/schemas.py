@@ -113,12 +113,6 @@ GAME_FEED_SCHEMA = feed_schema(GAME_FEED_COLUMNS)
 LINESCORE_FEED_SCHEMA = feed_schema(LINESCORE_FEED_COLUMNS)
 RUNNER_FEED_SCHEMA = feed_schema(RUNNER_FEED_COLUMNS)
 
-# Raw runner columns that the runner_play table does not keep.
-RUNNER_RAW_ONLY_COLUMNS = [
-    "originBase", "outNumber", "start", "end", "event", "isOut", "outBase",
-    "isScoringEvent", "rbi", "earned", "teamUnearned", "responsiblepitcherid",
-]
-
 TABLE_SCHEMAS = {
     "game": GAME_SCHEMA,
     "linescore": LINESCORE_SCHEMA,
@@ -131,7 +125,6 @@ TABLE_SCHEMAS = {
 
 # Feeds by name: member-name suffix that selects a feed's archive members.
 FEED_SUFFIXES = {"games": "games.csv", "linescores": "linescores.csv", "runners": "runners.csv"}
-FEED_TABLES = {"games": "game_feed", "linescores": "linescore_feed", "runners": "runner_feed"}
 
 # Event vocabularies --------------------------------------------------------
 

@@ -22,10 +22,6 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def export_to_database(
     tables: dict[str, DataFrame],
     url: str,

@@ -108,18 +108,11 @@ FROM ({MEMBER_FEED_SQL}) m
 """
 
 
-# Id lists up to this length are broadcast (8 bytes per id: under 1 MB).
-MAX_BROADCAST_IDS = 100_000
-
-
 def keep_ids(df: DataFrame, column: str, ids: list[int]) -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of ``ids`` (a list held by the driver).
 
-    The list is broadcast only while it is short enough to be cheap on every
-    executor; a longer list goes through an ordinary shuffled semi-join.
+    The planner knows the list's size and picks the join by it.
     """
     spark = df.sparkSession
     id_df = spark.createDataFrame([(i,) for i in ids], f"{column} bigint")
-    if len(ids) <= MAX_BROADCAST_IDS:
-        id_df = F.broadcast(id_df)
     return df.join(id_df, column, "left_semi")

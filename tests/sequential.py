@@ -43,69 +43,6 @@ def runs(rows, keys):
 RUNNER_KEYS = ["gamePk", "atBatIndex", "playIndex", "runnerid"]
 
 
-def fold(segments, normalize_home=False):
-    """Fold one run of runner segments with the loader's sequential rules."""
-    def e(r, k):
-        return "" if r[k] is None else r[k]
-
-    state = None
-    for r in segments:
-        out = r["isOut"] == "True"
-        end, out_base = e(r, "end"), e(r, "outBase")
-        cur = {
-            "eventtype": e(r, "eventType"),
-            "movementreason": e(r, "movementReason"),
-            "start": e(r, "start"),
-        }
-        if state is None:
-            origin = e(r, "originBase")
-            cur["startbase"] = origin if origin != "" else "B"
-            cur["is_out"] = out
-            if out:
-                cur["endbase"] = "HM" if out_base == "4B" else out_base
-                cur["reachedbase"] = None
-            elif end == "score":
-                cur["endbase"] = cur["reachedbase"] = "HM"
-            else:
-                cur["endbase"] = cur["reachedbase"] = end
-        else:
-            cur["startbase"] = state["startbase"]
-            if out:
-                cur["endbase"] = ("HM" if (normalize_home and out_base == "4B") else out_base)
-                cur["reachedbase"] = state["reachedbase"]
-            elif end == "score":
-                cur["endbase"] = cur["reachedbase"] = "HM"
-            else:
-                if end < state["endbase"]:
-                    cur["movementreason"] = state["movementreason"]
-                cur["endbase"] = cur["reachedbase"] = max(end, state["endbase"])
-            if state["start"] < cur["start"]:
-                cur["eventtype"] = state["eventtype"]
-            cur["is_out"] = out or state["is_out"]
-        state = cur
-    last = segments[-1]
-    pid = last["playId"]
-    return {
-        "gamepk": to_int(last["gamePk"], 64),
-        "atbatindex": to_int(last["atBatIndex"]),
-        "playindex": to_int(last["playIndex"]),
-        "runnerid": to_int(last["runnerid"], 64),
-        "playid": None if pid in (None, "") else pid.lower(),
-        "runnerfullname": e(last, "runnerfullname"),
-        "startbase": state["startbase"],
-        "endbase": state["endbase"],
-        "reachedbase": state["reachedbase"],
-        "is_out": state["is_out"],
-        "eventtype": state["eventtype"],
-        "movementreason": state["movementreason"],
-        "is_risp": state["startbase"] in ("2B", "3B"),
-        "is_firsttothird": state["startbase"] == "1B" and state["endbase"] == "3B"
-        and state["eventtype"] != "home_run",
-        "is_secondtohome": state["startbase"] == "2B" and state["endbase"] == "HM"
-        and state["eventtype"] != "home_run",
-    }
-
-
 def running_scores(rows):
     """Score and lead before each linescores row, restarting per file and game run."""
     out = {}

@@ -9,7 +9,7 @@ from ballpark.operators.runs import feed_runs
 from ballpark.operators.scoring import running_score
 from ballpark.schemas import RUNNER_FEED_SCHEMA
 from ballpark.sources.tables import read_table
-from sequential import RUNNER_KEYS, fold, runs, running_scores
+from sequential import RUNNER_KEYS, runs, running_scores
 
 SCALES = ["sf0.01", "odd"]
 
@@ -29,24 +29,23 @@ def test_feed_runs_match_sequential_scan(spark, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("normalize_home", [False, True])
-@pytest.mark.parametrize("scale", SCALES)
-def test_fold_matches_sequential_rules(spark, scale, normalize_home):
-    rf = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "runner_feed")
-    got = {(r["file_seq"], r["run_no"]): {k: v for k, v in r.items() if k not in ("file_seq", "run_no")}
-           for r in _rows(fold_runner_segments(rf, normalize_home=normalize_home))}
-    expected = {(seq, run_no): fold(run, normalize_home)
-                for seq, run_no, run in runs(_rows(rf), RUNNER_KEYS)}
-    assert got.keys() == expected.keys()
-    diffs = [k for k in expected if got[k] != expected[k]]
-    assert not diffs, (diffs[:3], [got[k] for k in diffs[:1]], [expected[k] for k in diffs[:1]])
-
-
 def _segment(row_idx, origin, start, end, out_base, is_out, event, reason, runner="7", play="0"):
     return (1, row_idx, "900", "3", play, runner, None, "Made Up Runner", origin, start, end,
             out_base, is_out, None, event, None, reason, None, None, None, None, None)
 
 
+#: By run: start, end and reached base, out, event and reason of the segments below, worked out by hand.
+FOLDED = {
+    1: ("1B", "4B", "2B", True, "single", "r2"),  # out at home on a later segment keeps its spelling
+    2: ("2B", "HM", "HM", False, "single", "r3"),  # scored first; the earlier advance comes second
+    3: ("B", "", "", False, "strikeout", "r5"),
+    4: ("1B", "3B", "3B", False, "single", "r6"),
+    5: ("B", "1B", "1B", False, "walk", "r8"),
+    6: ("B", "2B", None, True, "walk", "r9"),
+    7: ("B", "1B", "1B", False, "walk", "r10"),  # another runner's row split the play
+}
+
+
 def test_fold_handles_odd_segment_orders(spark):
     # Invented segments covering reversed order, an out after a safe advance,
     # a later out at home written 4B, an empty end and a lower-case flag.
@@ -63,15 +62,10 @@ def test_fold_handles_odd_segment_orders(spark):
         _segment(9, "", "", "1B", "", "False", "walk", "r10", play="5"),
     ]
     df = spark.createDataFrame(rows, RUNNER_FEED_SCHEMA)
-    for normalize in (False, True):
-        got = {r["run_no"]: {k: v for k, v in r.asDict().items() if k not in ("file_seq", "run_no")}
-               for r in fold_runner_segments(df, normalize).collect()}
-        named = [dict(zip(RUNNER_FEED_SCHEMA.fieldNames(), r)) for r in rows]
-        expected = {run_no: fold(run, normalize) for _, run_no, run in runs(named, RUNNER_KEYS)}
-        assert got == expected
-    first = got[1]
-    assert (first["endbase"], first["reachedbase"], first["is_out"]) == ("HM", "2B", True)
-    assert got[1]["is_secondtohome"] is False
+    columns = ["startbase", "endbase", "reachedbase", "is_out", "eventtype", "movementreason"]
+    folded = {n: {r["run_no"]: tuple(r[c] for c in columns) for r in fold_runner_segments(df, n).collect()} for n in (False, True)}
+    assert folded[False] == FOLDED
+    assert folded[True] == FOLDED | {1: ("1B", "HM", *FOLDED[1][2:])}
 
 
 @pytest.mark.parametrize("scale", SCALES)

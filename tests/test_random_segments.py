@@ -2,12 +2,14 @@
 
 import random
 
+import duckdb
+import pandas as pd
 import pytest
 
-from ballpark.operators.fold import fold_runner_segments
+from ballpark.operators.fold import RUNNER_PLAYS_HOME_NORMALIZED_SQL, RUNNER_SEGMENT_FOLD_SQL, fold_runner_segments
 from ballpark.operators.scoring import running_score
 from ballpark.schemas import LINESCORE_FEED_SCHEMA, RUNNER_FEED_SCHEMA
-from sequential import RUNNER_KEYS, fold, runs, running_scores
+from sequential import running_scores
 
 BASES = ["", "1B", "2B", "3B", None]
 ENDS = ["", "1B", "2B", "3B", "score", None]
@@ -37,8 +39,13 @@ def test_fold_on_random_segments(spark, seed, normalize_home):
     df = spark.createDataFrame(rows, RUNNER_FEED_SCHEMA).repartition(5)
     got = {(r["file_seq"], r["run_no"]): {k: v for k, v in r.asDict().items() if k not in ("file_seq", "run_no")}
            for r in fold_runner_segments(df, normalize_home).collect()}
-    named = [dict(zip(RUNNER_FEED_SCHEMA.fieldNames(), r)) for r in rows]
-    expected = {(s, n): fold(run, normalize_home) for s, n, run in runs(named, RUNNER_KEYS)}
+    con = duckdb.connect()
+    con.register("runner_feed", pd.DataFrame(rows, columns=RUNNER_FEED_SCHEMA.fieldNames(), dtype=object).astype({"file_seq": "int64", "row_idx": "int64"}))
+    sql = con.sql(RUNNER_PLAYS_HOME_NORMALIZED_SQL if normalize_home else RUNNER_SEGMENT_FOLD_SQL)
+    expected = {}
+    for values in sql.fetchall():
+        r = dict(zip(sql.columns, values))
+        expected[r.pop("file_seq"), r.pop("run_no")] = r
     assert got == expected
 
 
