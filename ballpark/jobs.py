@@ -13,7 +13,7 @@ from ballpark.operators import quality
 from ballpark.operators.fold import fold_runner_segments
 from ballpark.operators.runs import feed_runs as _feed_runs
 from ballpark.operators.scoring import running_score
-from ballpark.plans import feed_reports, leaderboards, loads, runners, teams
+from ballpark.plans import feed_reports, games, leaderboards, loads, runners, situations, teams
 from ballpark.sources.tables import feed_member_listing as _feed_member_listing
 from ballpark.sources.tables import read_table
 
@@ -540,3 +540,35 @@ def runs_charged_by_pitcher(spark, tables_dir):
     """Runs, earned runs and RBI runs per responsible pitcher."""
     ff, rf = _t(spark, tables_dir, "feed_files", "runner_feed")
     return runners.runs_charged_by_pitcher(ff, rf)
+
+
+# Situations ----------------------------------------------------------------
+
+def run_expectancy_matrix(spark, tables_dir):
+    """Average runs to the end of the half-inning from each state of outs and bases."""
+    rp, situation = _t(spark, tables_dir, "runner_play", "play_situation")
+    return situations.run_expectancy_matrix(rp, situation)
+
+
+def steal_run_values(spark, tables_dir):
+    """What each runner's steal attempts were worth in runs."""
+    rp, situation = _t(spark, tables_dir, "runner_play", "play_situation")
+    return situations.steal_run_values(rp, situation)
+
+
+def runner_advancement_by_out_state(spark, tables_dir):
+    """How often runners try for an extra base and make it, by outs."""
+    rp, situation = _t(spark, tables_dir, "runner_play", "play_situation")
+    return situations.runner_advancement_by_out_state(rp, situation)
+
+
+def game_turning_points(spark, tables_dir):
+    """The half-inning of each decided game that helped the winner most."""
+    ls, game = _t(spark, tables_dir, "linescore", "game")
+    return games.game_turning_points(ls, game)
+
+
+def game_box_scores(spark, tables_dir):
+    """One printable line score per game."""
+    game, ls = _t(spark, tables_dir, "game", "linescore")
+    return games.game_box_scores(game, ls)

@@ -6,6 +6,9 @@ table's current state is its newest committed snapshot.  The name records the
 last feed file the snapshot includes, which is what a restarted load resumes
 from.  The random token keeps a retried write out of the folder an
 interrupted attempt left behind; uncommitted folders are ignored, never read.
+
+The snapshot of a stream that met a bad file is called ``...-stopped-<token>``, so
+the rows and the stop are committed in one step.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_SNAP = re.compile(r"^snap-(\d+)-f(-?\d+)-[0-9a-f]+$")
+_SNAP = re.compile(r"^snap-(\d+)-f(-?\d+)(-stopped)?-[0-9a-f]+$")
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,7 @@ class Snapshot:
     path: str
     batch: int
     last_file_seq: int
+    stopped: bool = False
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,7 +51,7 @@ def committed_snapshots(spark: SparkSession, table_dir: str) -> list[Snapshot]:
         name = st.getPath().getName()
         m = _SNAP.match(name)
         if m and st.isDirectory() and exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(Snapshot(f"{table_dir}/{name}", int(m.group(1)), int(m.group(2))))
+            out.append(Snapshot(f"{table_dir}/{name}", int(m.group(1)), int(m.group(2)), m.group(3) is not None))
     return sorted(out, key=lambda s: s.batch)
 
 
@@ -56,5 +60,5 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> Snapshot | None:
     return snaps[-1] if snaps else None
 
 
-def snapshot_path(table_dir: str, batch: int, last_file_seq: int) -> str:
-    return f"{table_dir}/snap-{batch:06d}-f{last_file_seq}-{uuid.uuid4().hex[:8]}"
+def snapshot_path(table_dir: str, batch: int, last_file_seq: int, stopped: bool = False) -> str:
+    return f"{table_dir}/snap-{batch:06d}-f{last_file_seq}{'-stopped' if stopped else ''}-{uuid.uuid4().hex[:8]}"

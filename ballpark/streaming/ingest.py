@@ -12,8 +12,8 @@ oldest first).  Each micro-batch goes through ``foreachBatch``:
 Snapshots make the sink idempotent: a micro-batch replayed after a restart
 finds its snapshot already committed and does nothing, and the stream's own
 checkpoint (under the cluster's shared folder) makes sure no file is skipped.
-The gate's stop is recorded as a committed marker folder, so it survives
-restarts too.
+The gate's stop is part of the snapshot's name, so rows and stop are committed
+together and no restart can come between them.
 """
 
 from __future__ import annotations
@@ -35,10 +35,6 @@ def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: i
     )
 
 
-def _stopped(spark: SparkSession, table_dir: str) -> bool:
-    return storage.exists(spark, f"{table_dir}/_gate_stopped/_SUCCESS")
-
-
 def apply_feed_batch(
     spark: SparkSession,
     feed: str,
@@ -47,18 +43,23 @@ def apply_feed_batch(
     feed_files: DataFrame,
     table_dir_root: str,
 ) -> None:
-    """Gate one micro-batch of a feed and merge it into the feed's table."""
+    """Gate one micro-batch of a feed and merge it into the feed's table.
+
+    Raises an error if the batch has a file that ``feed_files`` does not list, so
+    that its rows come again with the next start instead of getting lost.
+    """
     spec = FEED_LOADS[feed]
     table_dir = f"{table_dir_root}/{spec.table}"
     done = storage.latest_snapshot(spark, table_dir)
-    if done is not None and done.batch >= batch_id + 1:
-        return  # this micro-batch was committed before a restart
+    if done is not None and (done.stopped or done.batch >= batch_id + 1):
+        return  # a bad file ended the feed, or this micro-batch was committed before a restart
+    unlisted = batch.select("file_seq").distinct().join(feed_files, "file_seq", "left_anti").first()
+    if unlisted is not None:
+        raise ValueError(f"feed file {unlisted.file_seq} is not listed in feed_files")
     current = current_table(spark, table_dir_root, spec.table, spec.schema)
     empty = spark.createDataFrame([], spec.schema)
     if current is None:
         current = empty
-    if _stopped(spark, table_dir):
-        return
     rows = feed_rows(batch, feed_files, feed)
     report = spec.report(feed_files.join(rows.select("file_seq").distinct(), "file_seq", "left_semi"), rows)
     statuses = report.select("file_seq", "status").collect()  # one row per file of the batch
@@ -71,11 +72,8 @@ def apply_feed_batch(
         # Nothing accepted: still commit the micro-batch, with no change to the table.
         merged = empty if spec.append_only else current
         last = done.last_file_seq if done else -1
-    write_snapshot(merged, storage.snapshot_path(table_dir, batch_id + 1, last))
-    if any(r.status != "loaded" for r in statuses):
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("errorifexists").parquet(
-            f"{table_dir}/_gate_stopped"
-        )
+    stopped = any(r.status != "loaded" for r in statuses)
+    write_snapshot(merged, storage.snapshot_path(table_dir, batch_id + 1, last, stopped))
 
 
 def start_feed_ingest(

@@ -5,7 +5,9 @@ and then adjusts the standings by the difference it made: for every game the
 batch touched, the old winning version's result is withdrawn (-1) and the new
 one counted (+1).  Only the batch's own games are compared, so the work per
 batch grows with the batch, not with the table; the standings table itself is
-one row per (game type, team).
+one row per (game type, team).  The difference is taken between the game
+snapshots of this micro-batch and of the one before, found by their numbers, so
+a restart between the two writes repeats it exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions.parsing import parse_int
 from ballpark.plans.teams import team_sides
-from ballpark.schemas import GAME_COLUMNS, GAME_SCHEMA
+from ballpark.schemas import GAME_SCHEMA
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
 from ballpark.streaming.ingest import apply_feed_batch, feed_stream
@@ -34,9 +36,9 @@ def _results(games: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, table_dir: str, schema):
+def _latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     snap = storage.latest_snapshot(spark, table_dir)
-    return (spark.read.schema(schema).parquet(snap.path) if snap else None), snap
+    return spark.read.schema(schema).parquet(snap.path) if snap else spark.createDataFrame([], schema)
 
 
 def apply_standings_batch(
@@ -46,28 +48,20 @@ def apply_standings_batch(
     done = storage.latest_snapshot(spark, standings_dir)
     if done is not None and done.batch >= batch_id + 1:
         return
-    before, _ = _read(spark, f"{root}/game", GAME_SCHEMA)
-    before_snap = storage.latest_snapshot(spark, f"{root}/game")
     apply_feed_batch(spark, "games", batch, batch_id, feed_files, root)
-    after, after_snap = _read(spark, f"{root}/game", GAME_SCHEMA)
-    standings, _ = _read(spark, standings_dir, STANDINGS_SCHEMA)
-    if standings is None:
-        standings = spark.createDataFrame([], STANDINGS_SCHEMA)
-    if after_snap != before_snap and after is not None:
+    games = storage.committed_snapshots(spark, f"{root}/game")
+    after = [g for g in games if g.batch == batch_id + 1]
+    before = [g for g in games if g.batch <= batch_id]
+    standings = _latest(spark, standings_dir, STANDINGS_SCHEMA)
+    if after:  # none once a bad file has ended the feed
         keys = batch.select(parse_int("gamepk", wide=True).alias("gamepk")).where(
             F.col("gamepk").isNotNull()
         ).distinct()
-        new = after.join(keys, "gamepk", "left_semi")
-        old = before.join(keys, "gamepk", "left_semi") if before is not None else None
-        if old is not None:
-            unchanged = new.alias("n").join(old.alias("o"), "gamepk").where(
-                F.expr(" AND ".join(f"(n.{c} <=> o.{c})" for c in GAME_COLUMNS))
-            ).select("gamepk")
-            new = new.join(unchanged, "gamepk", "left_anti")
-            old = old.join(unchanged, "gamepk", "left_anti")
-            delta = _results(new, 1).unionByName(_results(old, -1))
-        else:
-            delta = _results(new, 1)
+        new = spark.read.schema(GAME_SCHEMA).parquet(after[-1].path).join(keys, "gamepk", "left_semi")
+        delta = _results(new, 1)
+        if before:
+            old = spark.read.schema(GAME_SCHEMA).parquet(before[-1].path).join(keys, "gamepk", "left_semi")
+            delta = delta.unionByName(_results(old, -1))
         standings = (
             standings.unionByName(delta)
             .groupBy("gametype", "teamid")
@@ -93,9 +87,7 @@ def live_standings(
         .start()
     )
     query.awaitTermination()
-    standings, _ = _read(spark, f"{root}/standings", STANDINGS_SCHEMA)
-    if standings is None:
-        standings = spark.createDataFrame([], STANDINGS_SCHEMA)
+    standings = _latest(spark, f"{root}/standings", STANDINGS_SCHEMA)
     decided = F.col("wins") + F.col("losses")
     return standings.select(
         "gametype", "teamid", "games", "wins", "losses", "ties",

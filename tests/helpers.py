@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["feed_files", "game_feed", "linescore_feed", "runner_feed", "game", "linescore", "runner_play"]
+TABLES = ["feed_files", "game_feed", "linescore_feed", "runner_feed", "game", "linescore", "runner_play", "play_situation"]
 
 
 def normalise(v):
