@@ -2,9 +2,9 @@
 
 Each check returns a DataFrame of violations rather than raising, so that a
 load can decide per file and a report can list every problem.  The gate keeps
-a feed's files before its first bad file: the minimum bad ``file_seq`` per
-feed is a partial aggregate (at most one row per feed), joined back on the
-feed name.
+a feed's files before its first bad file.  It reads each feed once: every row
+is marked bad or not as it is scanned, and one aggregate counts rows and bad
+rows per file.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ballpark.functions.parsing import (
     parse_int,
     parse_timestamp,
 )
-from ballpark.operators.runs import number_runs
+from ballpark.operators.runs import with_previous_row
 from ballpark.sources.tables import feed_member_listing
 
 VIOLATION_COLUMNS = ["feed", "file_seq", "row_idx", "column_name", "raw_value"]
@@ -74,7 +74,7 @@ def game_feed_violations(game_feed: DataFrame, require_key: bool = True) -> Data
     return _checks_to_rows(game_feed, "games", checks)
 
 
-def linescore_feed_violations(linescore_feed: DataFrame) -> DataFrame:
+def linescore_checks() -> list[tuple[str, Column]]:
     checks = []
     for c in LINESCORE_FEED_ORDER:
         if c == "runs":
@@ -83,19 +83,26 @@ def linescore_feed_violations(linescore_feed: DataFrame) -> DataFrame:
             checks.append(("half", F.coalesce(~parse_int("half").isin(0, 1), F.lit(True))))
         else:
             checks.append((c, parse_int(c, wide=(c == "gamePk")).isNull()))
-    return _checks_to_rows(linescore_feed, "linescores", checks)
+    return checks
+
+
+def linescore_feed_violations(linescore_feed: DataFrame) -> DataFrame:
+    return _checks_to_rows(linescore_feed, "linescores", linescore_checks())
 
 
 LINESCORE_FEED_ORDER = ["gamePk", "inning", "half", "battingteamid", "runs", "hits", "errors", "leftonbase"]
 
 
-def runner_feed_violations(runner_feed: DataFrame) -> DataFrame:
-    checks = []
-    for c in ["gamePk", "atBatIndex", "playIndex", "runnerid"]:
-        checks.append((c, parse_int(c, wide=RUNNER_INT_COLUMNS[c]).isNull()))
+def runner_checks() -> list[tuple[str, Column]]:
     play_id = null_to_empty("playId")
-    checks.insert(4, ("playId", (play_id != "") & ~is_uuid(play_id)))
-    return _checks_to_rows(runner_feed, "runners", checks)
+    return [
+        *((c, parse_int(c, wide=wide).isNull()) for c, wide in RUNNER_INT_COLUMNS.items()),
+        ("playId", (play_id != "") & ~is_uuid(play_id)),
+    ]
+
+
+def runner_feed_violations(runner_feed: DataFrame) -> DataFrame:
+    return _checks_to_rows(runner_feed, "runners", runner_checks())
 
 
 def feed_type_violations(
@@ -112,23 +119,29 @@ def feed_type_violations(
     )
 
 
-def _inning_steps(linescore_feed: DataFrame, type_violations: DataFrame) -> DataFrame:
-    """Feed rows of type-clean files with their game run and previous row's inning and half."""
-    bad_files = type_violations.select("file_seq").distinct()
-    rows = linescore_feed.join(bad_files, "file_seq", "left_anti").select(
-        "file_seq", "row_idx", "gamePk", "inning", "half"
-    )
-    rows = number_runs(rows, ["gamePk"], run_col="game_run")
-    w = Window.partitionBy("file_seq", "game_run").orderBy("row_idx")
-    return rows.select(
-        "file_seq", "row_idx", F.col("gamePk").alias("gamepk"),
-        parse_int("inning").alias("inning"), parse_int("half").alias("half"),
-        F.lag(parse_int("inning")).over(w).alias("prev_inning"),
-        F.lag(parse_int("half")).over(w).alias("prev_half"),
-        (F.row_number().over(w) == 1).alias("run_first"),
+def _inning_steps(linescore_feed: DataFrame) -> DataFrame:
+    """Every feed row with its inning and half, and those of the previous row of the same game."""
+    before = F.col("previous_row")
+    same_game = before.isNotNull() & F.col("gamePk").eqNullSafe(before["gamePk"])
+    rows = with_previous_row(linescore_feed, ["gamePk", "inning", "half"])
+    return rows.withColumns(
+        {
+            "run_first": ~same_game,
+            "prev_inning": F.when(same_game, parse_int(before["inning"])),
+            "prev_half": F.when(same_game, parse_int(before["half"])),
+            "inning": parse_int("inning"),
+            "half": parse_int("half"),
+        }
     )
 
 
+def _clean_inning_steps(linescore_feed: DataFrame, type_violations: DataFrame) -> DataFrame:
+    """The steps of the files without a type violation."""
+    bad_files = type_violations.where(F.col("feed") == "linescores").select("file_seq").distinct()
+    clean = linescore_feed.select("file_seq", "row_idx", "gamePk", "inning", "half").join(bad_files, "file_seq", "left_anti")
+    return _inning_steps(clean).withColumnRenamed("gamePk", "gamepk")
+
+
 def _loader_kind() -> Column:
     inning, half, prev = F.col("inning"), F.col("half"), F.col("prev_inning")
     return (
@@ -149,7 +162,7 @@ def inning_sequence_violations(linescore_feed: DataFrame, type_violations: DataF
     ('start'), a top half must follow the previous row's inning + 1 and a
     bottom half the same inning ('order').  Only the previous row is compared.
     """
-    steps = _inning_steps(linescore_feed, type_violations.where(F.col("feed") == "linescores"))
+    steps = _clean_inning_steps(linescore_feed, type_violations)
     return steps.withColumn("kind", _loader_kind()).where(F.col("kind").isNotNull()).select(
         *INNING_VIOLATION_COLUMNS
     )
@@ -157,7 +170,7 @@ def inning_sequence_violations(linescore_feed: DataFrame, type_violations: DataF
 
 def strict_inning_violations(linescore_feed: DataFrame, type_violations: DataFrame) -> DataFrame:
     """The loader's violations plus the repeats and missing bottom halves it lets through."""
-    steps = _inning_steps(linescore_feed, type_violations.where(F.col("feed") == "linescores"))
+    steps = _clean_inning_steps(linescore_feed, type_violations)
     inning, half = F.col("inning"), F.col("half")
     kind = (
         _loader_kind()
@@ -172,47 +185,56 @@ def strict_inning_violations(linescore_feed: DataFrame, type_violations: DataFra
 REPORT_COLUMNS = ["file_seq", "member_name", "feed", "row_count", "bad_rows", "status"]
 
 
+def _any_fails(checks: list[tuple[str, Column]]) -> Column:
+    return F.coalesce(reduce(Column.__or__, (failed for _, failed in checks)), F.lit(False))
+
+
 def feed_report(
-    feed_files: DataFrame, feed: str, feed_rows: DataFrame, bad_rows: DataFrame
+    feed_files: DataFrame, feed: str, feed_rows: DataFrame, type_bad: Column, order_bad: Column | None = None
 ) -> DataFrame:
-    """Per member of one feed: its row count and the distinct bad rows among them.
+    """Per member of one feed: its row count and its bad rows, a repeated ``row_idx`` counted once.
 
-    ``bad_rows`` holds ``(file_seq, row_idx)`` of rows some check reported.
+    ``type_bad`` and ``order_bad`` say of a feed row whether it fails the type
+    checks or breaks the row order.  Order is judged only in files whose types
+    are all right.
     """
-    counts = feed_rows.groupBy("file_seq").agg(F.count(F.lit(1)).alias("row_count"))
-    bad = bad_rows.select("file_seq", "row_idx").distinct().groupBy("file_seq").agg(
-        F.count(F.lit(1)).alias("bad_rows")
+    marked = feed_rows.select(
+        "file_seq", "row_idx", type_bad.alias("type_bad"),
+        (F.lit(False) if order_bad is None else order_bad).alias("order_bad"),
+    )
+    # Good rows of a file fall into one group, which every task reduces to a count before the shuffle.
+    is_bad = F.col("type_bad") | F.col("order_bad")
+    per_row = marked.groupBy("file_seq", is_bad.alias("bad"), F.when(is_bad, F.col("row_idx")).alias("bad_row")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("type_bad").cast("long")).alias("types"),
+        F.max(F.col("order_bad").cast("long")).alias("orders"),
+    )
+    counts = per_row.groupBy("file_seq").agg(
+        F.sum("n").alias("row_count"), F.sum("types").alias("types"), F.sum("orders").alias("orders")
     )
+    bad_rows = F.when(F.col("types") > 0, F.col("types")).otherwise(F.col("orders"))
     members = feed_member_listing(feed_files).where(F.col("feed") == feed)
-    return (
-        members.join(counts, "file_seq", "left")
-        .join(bad, "file_seq", "left")
-        .select(
-            "file_seq", "member_name", "feed",
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
-        )
+    return members.join(counts, "file_seq", "left").select(
+        "file_seq", "member_name", "feed",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(bad_rows, F.lit(0)).cast("bigint").alias("bad_rows"),
     )
 
 
 def games_report(feed_files: DataFrame, game_feed: DataFrame, skip_bad: bool = False) -> DataFrame:
-    bad = game_feed_violations(game_feed)
-    return with_gate_status(feed_report(feed_files, "games", game_feed, bad), skip_bad)
+    return with_gate_status(feed_report(feed_files, "games", game_feed, _any_fails(game_checks())), skip_bad)
 
 
 def linescores_report(
     feed_files: DataFrame, linescore_feed: DataFrame, skip_bad: bool = False
 ) -> DataFrame:
-    type_v = linescore_feed_violations(linescore_feed)
-    bad = type_v.select("file_seq", "row_idx").unionByName(
-        inning_sequence_violations(linescore_feed, type_v).select("file_seq", "row_idx")
-    )
-    return with_gate_status(feed_report(feed_files, "linescores", linescore_feed, bad), skip_bad)
+    typed = linescore_feed.withColumn("type_bad", _any_fails(linescore_checks()))
+    report = feed_report(feed_files, "linescores", _inning_steps(typed), F.col("type_bad"), _loader_kind().isNotNull())
+    return with_gate_status(report, skip_bad)
 
 
 def runners_report(feed_files: DataFrame, runner_feed: DataFrame, skip_bad: bool = False) -> DataFrame:
-    bad = runner_feed_violations(runner_feed)
-    return with_gate_status(feed_report(feed_files, "runners", runner_feed, bad), skip_bad)
+    return with_gate_status(feed_report(feed_files, "runners", runner_feed, _any_fails(runner_checks())), skip_bad)
 
 
 def file_acceptance_report(
@@ -245,11 +267,9 @@ def with_gate_status(files: DataFrame, skip_bad: bool = False) -> DataFrame:
     if skip_bad:
         status = F.when(is_bad, F.lit("rejected")).otherwise(F.lit("loaded"))
         return files.withColumn("status", status).select(*files.columns, "status")
-    first_bad = (
-        files.where(is_bad).groupBy("feed").agg(F.min("file_seq").alias("first_bad"))
-    )
-    # At most one row per feed, so broadcasting it is bounded.
-    gated = files.join(F.broadcast(first_bad), "feed", "left")
+    # One row per file, so this window holds file names and counts, never feed rows.
+    first_bad = F.min(F.when(is_bad, F.col("file_seq"))).over(Window.partitionBy("feed"))
+    gated = files.withColumn("first_bad", first_bad)
     fb = F.col("first_bad")
     status = (
         F.when(fb.isNull() | (F.col("file_seq") < fb), F.lit("loaded"))

@@ -103,6 +103,25 @@ def _number_runs_in_blocks(df: DataFrame, keys: list[str], run_col: str, block_r
     return numbered.drop("_block", "_key", "_block_first", "_inner_start", "_first_start", "_offset")
 
 
+def with_previous_row(df: DataFrame, columns: list[str], block_rows: int = 1_000_000) -> DataFrame:
+    """Add ``previous_row``: a struct of ``columns`` of the row before in the same file, NULL at its first row.
+
+    Windows hold ``block_rows`` row numbers each, so no task sorts a whole
+    file; the first row of a block looks up the last row of the block before.
+    """
+    here = F.struct(*columns)
+    rows = df.withColumn("_block", F.floor(F.col("row_idx") / F.lit(block_rows)))
+    last = rows.groupBy("file_seq", "_block").agg(F.max_by(here, "row_idx").alias("_last"))
+    blocks = Window.partitionBy("file_seq").orderBy("_block")
+    last = last.select("file_seq", "_block", F.lag("_last").over(blocks).alias("_block_before"))
+    block = Window.partitionBy("file_seq", "_block").orderBy("row_idx")
+    return (
+        rows.withColumn("_row_before", F.lag(here).over(block))
+        .join(last, ["file_seq", "_block"], "left")
+        .select(*df.columns, F.coalesce("_row_before", "_block_before").alias("previous_row"))
+    )
+
+
 def feed_runs(runner_feed: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Run number, position in run and run length for every runner feed row."""
     keys = ["gamePk", "atBatIndex", "playIndex", "runnerid"]

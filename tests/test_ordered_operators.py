@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ballpark.operators.fold import fold_runner_segments
-from ballpark.operators.runs import feed_runs
+from ballpark.operators.runs import feed_runs, with_previous_row
 from ballpark.operators.scoring import running_score
 from ballpark.schemas import RUNNER_FEED_SCHEMA
 from ballpark.sources.tables import read_table
@@ -85,3 +85,12 @@ def test_block_numbering_equals_file_numbering(spark, block_rows):
         fold_runner_segments(rf).collect())
     lf = read_table(spark, tables_dir, "linescore_feed")
     assert sorted(running_score(lf, block_rows=block_rows).collect()) == sorted(running_score(lf).collect())
+
+
+def test_previous_row_across_blocks_and_gaps(spark):
+    rows = [(1, i, f"g{i // 3}") for i in (0, 1, 2, 5, 6, 11)] + [(2, 4, None), (2, 9, "g9")]
+    df = spark.createDataFrame(rows, "file_seq long, row_idx long, gamePk string")
+    for block_rows in (1, 2, 4, 100):
+        found = with_previous_row(df, ["row_idx", "gamePk"], block_rows).orderBy("file_seq", "row_idx").collect()
+        before = [None if r.previous_row is None else tuple(r.previous_row) for r in found]
+        assert before == [None, *((i, g) for _, i, g in rows[:5]), None, (4, None)]

@@ -40,3 +40,12 @@ def test_fold_shuffles_once_and_prunes_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.stolen_base_leaders(spark, sf001))
     assert "PushedFilters: [In(eventtype" in plan or "PushedFilters: [IsNotNull(eventtype), In(eventtype" in plan
+
+
+def test_the_gate_reads_each_feed_once(spark, sf001):
+    plan = _plan(jobs.file_acceptance_report(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    # Linescores are read again for the last row of each block.
+    assert {t: sum(f"/{t}.parquet" in line for line in scans) for t in ("game_feed", "linescore_feed", "runner_feed")} == {
+        "game_feed": 1, "linescore_feed": 2, "runner_feed": 1,
+    }
