@@ -2,8 +2,8 @@
 
 A game credits two teams, so team-level queries first turn each scored game
 into two team-side rows with a two-element ``explode`` (no shuffle), then
-aggregate.  Ordered per-team sequences (game logs, streaks) use windows
-partitioned by team; per-game sequences (lead changes) windows partitioned by
+aggregate.  Ordered per-team sequences (game logs, streaks) are running totals
+split by month; per-game sequences (lead changes) use windows partitioned by
 game.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.baseball import both_scored, is_decided
+from ballpark.operators.running import running_totals
 
 
 def team_sides(game: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -191,16 +192,13 @@ FROM game GROUP BY officialdate, gametype
 def team_game_log(game: DataFrame) -> DataFrame:
     """Each team's games in date order with its running win-loss-tie record."""
     sides = team_sides(game.where(F.col("gamedate").isNotNull()), ["gamedate"])
-    order = Window.partitionBy("teamid").orderBy("gamedate", "gamepk")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outcome = F.when(_win(), "W").when(_loss(), "L").otherwise("T")
-    return sides.select(
-        "teamid", "gamepk",
-        F.row_number().over(order).cast("bigint").alias("game_no"),
-        "gamedate", "opponentid", outcome.alias("outcome"), "runs_for", "runs_against",
-        F.sum(_win().cast("bigint")).over(upto).alias("wins"),
-        F.sum(_loss().cast("bigint")).over(upto).alias("losses"),
-        F.sum(_tie().cast("bigint")).over(upto).alias("ties"),
+    counted = running_totals(
+        sides, "teamid", "gamedate", "gamepk", {"game_no": F.lit(1), "wins": _win(), "losses": _loss(), "ties": _tie()}
+    )
+    return counted.select(
+        "teamid", "gamepk", "game_no", "gamedate", "opponentid", outcome.alias("outcome"), "runs_for", "runs_against",
+        "wins", "losses", "ties",
     )
 
 
@@ -227,13 +225,7 @@ def team_win_streaks(game: DataFrame) -> DataFrame:
     streak's length and last game come from an aggregate per (team, streak).
     """
     sides = team_sides(game.where(F.col("gamedate").isNotNull()), ["gamedate"])
-    order = Window.partitionBy("teamid").orderBy("gamedate", "gamepk").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = sides.select(
-        "teamid", "gamepk", "gamedate", _win().alias("win"),
-        F.sum((~_win()).cast("bigint")).over(order).alias("streak_id"),
-    )
+    marked = running_totals(sides, "teamid", "gamedate", "gamepk", {"streak_id": ~_win()}).withColumn("win", _win())
     streaks = marked.where("win").groupBy("teamid", "streak_id").agg(
         F.count(F.lit(1)).alias("length"),
         F.max_by("gamepk", F.struct("gamedate", "gamepk")).alias("end_gamepk"),

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -75,6 +76,22 @@ def test_steal_and_outcome_models_are_calibrated(spark):
     assert abs(mean_p - base) < 0.05
 
 
+def test_outcome_model_learns_from_earlier_games_only(spark):
+    # Made-up season: of two teams the one with the higher id usually wins; upsets are spread evenly.
+    start, games = datetime(2021, 4, 1, 19), []
+    for n in range(600):
+        home, away = 1 + n % 6, 1 + (n + 1 + n // 6 % 5) % 6
+        home_wins = (home > away) != (n % 10 == 0)
+        games.append((n, start + timedelta(hours=6 * n), away, home, 2, 5 if home_wins else 1))
+    game = spark.createDataFrame(
+        games, "gamepk long, gamedate timestamp_ntz, awayteamid int, hometeamid int, awayteamscore int, hometeamscore int"
+    )
+    fitted = models.fit_game_outcome(game)
+    assert fitted.holdout_auc > 0.75
+    dates = dict(fitted.scored.groupBy("held_out").agg(F.struct(F.min("gamedate"), F.max("gamedate"))).collect())
+    assert dates[False][1] < dates[True][0]
+
+
 def test_runner_clusters_assign_nearest_centre(spark):
     rp = read_table(spark, _dir("sf0.01"), "runner_play")
     fitted = models.fit_runner_profiles(rp)
