@@ -487,18 +487,22 @@ FROM runner_play WHERE gamepk NOT IN (SELECT gamepk FROM game) GROUP BY gamepk
 """
 
 
-def team_run_differential_trend(game: DataFrame, games: int = 10) -> DataFrame:
-    """Each team's run differential over its last ``games`` games, after every game."""
+def team_run_differential_trend(game: DataFrame, games: int = 10, stretch: int = 1000) -> DataFrame:
+    """Each team's run differential over its last ``games`` games, after every game.
+
+    No task holds more than about ``stretch`` games of a team.
+    """
     sides = team_sides(game.where(F.col("gamedate").isNotNull()), ["gamedate"])
-    order = Window.partitionBy("teamid").orderBy("gamedate", "gamepk")
-    recent = order.rowsBetween(-(games - 1), Window.currentRow)
+    numbered = running_totals(sides, "teamid", "gamedate", "gamepk", {"game_no": F.lit(1)})
+    # A game also lies in the next stretch if a game there looks back on it.
+    stretch = max(stretch, games)
+    own, last = (F.floor((F.col("game_no") + ahead) / stretch) for ahead in (-1, games - 2))
+    spread = numbered.withColumns({"own": own, "part": F.explode(F.array_distinct(F.array(own, last)))})
+    recent = Window.partitionBy("teamid", "part").orderBy("game_no").rowsBetween(-(games - 1), Window.currentRow)
     diff = F.col("runs_for") - F.col("runs_against")
-    return sides.select(
-        "teamid", "gamepk", "gamedate",
-        F.row_number().over(order).cast("bigint").alias("game_no"),
-        diff.alias("run_diff"),
-        F.sum(diff).over(recent).cast("bigint").alias("recent_run_diff"),
-        F.count(F.lit(1)).over(recent).alias("recent_games"),
+    trend = spread.withColumns({"recent_run_diff": F.sum(diff).over(recent).cast("bigint"), "recent_games": F.count(F.lit(1)).over(recent)})
+    return trend.where("own = part").select(
+        "teamid", "gamepk", "gamedate", "game_no", diff.alias("run_diff"), "recent_run_diff", "recent_games"
     )
 
 

@@ -1,5 +1,8 @@
 """Leaderboards, ratings and CSV parsing on small made-up rows with results worked out by hand."""
 
+import tempfile
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +113,24 @@ def test_malformed_csv_lines_make_the_file_bad():
     parsed = [*csv_files._parse_named("\n".join(["a,b,c", good, blank, short, long]), ["a", "b", "c"])]
     assert parsed == [["1", "2", "3"], ["1", "2", None], ["malformed: 4 fields", None, None]]
     assert [*csv_files._parse_named("a,x\n1,2", ["a", "b"])] == [["malformed: unknown column x", None], ["1", None]]
+
+
+def test_malformed_files_are_listed_with_their_first_fault(spark):
+    # Made-up archive with deliberately corrupted lines.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    game = ",".join(["1"] * 16)
+    members = {
+        "games.csv": ["h", game, game + ",x", "1,2"],
+        "ok/games.csv": ["h", game],
+        "linescores.csv": ["GAMEPK,inning,note", "1,1,"],
+        "runners.csv": ["gamePk,runnerid", "", "1,2", "1,2,3"],
+    }
+    with zipfile.ZipFile(f"{folder}/day.zip", "w") as out:
+        for name, lines in members.items():
+            out.writestr(name, "\n".join(lines))
+    found = csv_files.malformed_files(csv_files.load_feeds_from_archives(spark, [f"{folder}/day.zip"]))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, "games.csv", "games", 1, 17, None),
+        (2, "linescores.csv", "linescores", None, None, "note"),
+        (3, "runners.csv", "runners", 1, 3, None),
+    ]

@@ -7,8 +7,10 @@ import pytest
 from ballpark.operators.fold import fold_runner_segments
 from ballpark.operators.runs import feed_runs, with_previous_row
 from ballpark.operators.scoring import running_score
+from ballpark.plans.teams import team_run_differential_trend
 from ballpark.schemas import RUNNER_FEED_SCHEMA
 from ballpark.sources.tables import read_table
+from helpers import rows_of
 from sequential import RUNNER_KEYS, runs, running_scores
 
 SCALES = ["sf0.01", "odd"]
@@ -94,3 +96,9 @@ def test_previous_row_across_blocks_and_gaps(spark):
         found = with_previous_row(df, ["row_idx", "gamePk"], block_rows).orderBy("file_seq", "row_idx").collect()
         before = [None if r.previous_row is None else tuple(r.previous_row) for r in found]
         assert before == [None, *((i, g) for _, i, g in rows[:5]), None, (4, None)]
+
+
+def test_run_differential_trend_in_short_stretches(spark):
+    game = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "game")
+    whole = team_run_differential_trend(game, stretch=10**9)
+    assert rows_of(team_run_differential_trend(game, stretch=10).collect()) == rows_of(whole.collect())
