@@ -164,11 +164,11 @@ def test_append_to_stored_keeps_stored_values(spark, sf001):
     assert rows_of(kept.collect()) == rows_of(stored.dropDuplicates(key).collect())
 
 
-def test_loads_number_big_files_in_blocks(spark, monkeypatch):
+def test_loads_do_not_depend_on_the_block_size(spark, monkeypatch):
     feeds = _feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     plain_dir, blocked_dir = _dir(spark, "plain"), _dir(spark, "blocked")
     archive.load_archive(spark, *feeds, plain_dir)
-    monkeypatch.setattr(archive, "BIG_FILE_ROWS", 5)
+    monkeypatch.setattr(archive, "BLOCK_ROWS", 5)
     archive.load_archive(spark, *feeds, blocked_dir)
     a, b = archive.loaded_tables(spark, plain_dir), archive.loaded_tables(spark, blocked_dir)
     for t in a:
