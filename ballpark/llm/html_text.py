@@ -23,25 +23,34 @@ UNREAD = {"script", "style", "template", "svg", "math", "iframe", "object", "can
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that HTML never closes.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Containers of furniture and of main text, by element.
-FURNITURE_ELEMENTS = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset", "head"}
+#: Elements that end an open one whose end tag HTML lets pages leave out; all blocks end a paragraph.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+#: Kinds of containers.  Main text inside furniture stays furniture; what only looks like furniture is judged by its words and links.
+MAIN, NEITHER, LIKELY_FURNITURE, FURNITURE = 1, 0, -1, -2
 MAIN_ELEMENTS = {"article", "main"}
-#: ... and by the words of their class, id or role.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|nav\w*|menu\w*|breadcrumbs?|pagination|pager|header|footer|masthead"
-    r"|contentinfo|sidebar|complementary|aside|widgets?|related|recommend\w*|share|sharing|social|newsletter|subscri\w*|signup|login|search|comments?|replies|disqus|respond|copyright|legal|hidden)(?:$|[\s_-])",
-    re.I,
+FURNITURE_ELEMENTS = {"nav", "footer", "aside", "head"}
+LIKELY_FURNITURE_ELEMENTS = {"form", "dialog", "menu", "fieldset"}
+#: ... and by class, id or role, each of which has to consist of such words: "cookie-notice", but not "has-sidebar".
+_PLACES = r"(?:(?:site|page|top|bottom|left|right)[_-])*"
+COMMENT_NAMES = re.compile(_PLACES + r"(?:comments?|replies|disqus|respond)(?:[_-](?:comments?|section|area|list|thread|wrapper|container))*", re.I)
+_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|header|footer|masthead"
+    r"|contentinfo|sidebar|complementary|aside|widgets?|related|recommend\w*|share|sharing|social|newsletter|subscri\w*|signup|login|search|copyright|legal|hidden)"
 )
+FURNITURE_NAMES = re.compile(rf"{_PLACES}{_WORD}(?:[_-](?:{_WORD}|box|bar|list|links|left|right|top|bottom))*", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "container")
-#: Labelled blocks: the features, then 1 for main text.  Container: 1 in an article, -1 in furniture, 0 in neither.
+#: Labelled blocks: the features, then 1 for main text.  Container: 1 in an article, -2 in furniture, -1 in what looks like it, 0 in neither.
 LABELLED_BLOCKS = np.array([
     [1, 0.0, 0, 0.0, 40, 0.0, 1, 1], [8, 0.0, 0, 0.0, 60, 0.0, 1, 1], [60, 0.0, 8, 0.0, 3, 0.0, 1, 1], [3, 0.0, 60, 0.0, 90, 0.0, 1, 1],
     [120, 0.1, 3, 0.0, 0, 0.0, 1, 1], [2, 1.0, 50, 0.0, 50, 0.1, 1, 1], [30, 0.4, 2, 1.0, 1, 0.0, 1, 1], [15, 0.0, 5, 1.0, 9, 0.5, 1, 1],
     [1, 0.0, 1, 0.0, 1, 0.0, 1, 1], [400, 0.0, 1, 0.0, 12, 0.0, 1, 1],
-    [1, 1.0, 0, 0.0, 1, 1.0, -1, 0], [2, 1.0, 1, 1.0, 8, 0.0, -1, 0], [8, 0.0, 2, 1.0, 9, 0.0, -1, 0], [12, 0.0, 90, 0.0, 0, 0.0, -1, 0],
-    [40, 0.0, 60, 0.0, 12, 0.0, -1, 0], [90, 0.1, 30, 0.0, 4, 0.0, -1, 0], [25, 0.5, 12, 1.0, 2, 1.0, -1, 0], [300, 0.0, 8, 0.0, 50, 0.0, -1, 0],
-    [6, 0.0, 40, 0.0, 40, 0.0, -1, 0], [1, 0.0, 3, 0.0, 3, 0.0, -1, 0],
+    [1, 1.0, 0, 0.0, 1, 1.0, -2, 0], [2, 1.0, 1, 1.0, 8, 0.0, -2, 0], [8, 0.0, 2, 1.0, 9, 0.0, -2, 0], [12, 0.0, 90, 0.0, 0, 0.0, -2, 0],
+    [40, 0.0, 60, 0.0, 12, 0.0, -2, 0], [90, 0.1, 30, 0.0, 4, 0.0, -2, 0], [25, 0.5, 12, 1.0, 2, 1.0, -2, 0], [300, 0.0, 8, 0.0, 50, 0.0, -2, 0],
+    [6, 0.0, 40, 0.0, 40, 0.0, -2, 0], [1, 0.0, 3, 0.0, 3, 0.0, -2, 0],
+    [3, 0.0, 40, 0.0, 60, 0.0, -1, 0], [12, 0.0, 2, 1.0, 50, 0.0, -1, 0], [24, 0.0, 60, 0.0, 70, 0.0, -1, 0], [2, 1.0, 2, 1.0, 2, 1.0, -1, 0],
+    [40, 0.8, 3, 1.0, 60, 0.0, -1, 0], [60, 0.7, 50, 0.0, 4, 0.0, -1, 0], [36, 0.0, 2, 1.0, 40, 0.0, -1, 1], [50, 0.1, 60, 0.0, 3, 0.0, -1, 1],
+    [90, 0.0, 12, 0.0, 0, 0.0, -1, 1], [200, 0.2, 0, 0.0, 80, 0.0, -1, 1],
     [45, 0.0, 6, 0.0, 60, 0.0, 0, 1], [80, 0.1, 45, 0.0, 30, 0.0, 0, 1], [30, 0.2, 80, 0.1, 3, 1.0, 0, 1], [22, 0.0, 2, 1.0, 0, 0.0, 0, 1],
     [6, 0.0, 40, 0.0, 50, 0.0, 0, 1], [4, 0.0, 1, 1.0, 70, 0.0, 0, 1], [9, 0.0, 55, 0.0, 2, 1.0, 0, 1], [150, 0.0, 0, 0.0, 0, 0.0, 0, 1],
     [1, 1.0, 0, 0.0, 1, 1.0, 0, 0], [3, 1.0, 1, 1.0, 40, 0.0, 0, 0], [12, 0.9, 4, 1.0, 6, 1.0, 0, 0], [25, 0.8, 60, 0.0, 3, 1.0, 0, 0],
@@ -74,15 +83,21 @@ class _Blocks(HTMLParser):
             return
         self.end_block()
         self.link = False
+        if tag not in UNREAD and (tag == "hr" or tag not in EMPTY):
+            while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ())):
+                self.open.pop()
         if tag in EMPTY:
             return
         kind, unread = self.open[-1][1:] if self.open else (0, False)
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
         hidden = any(k == "hidden" or k == "style" and v and re.search(r"display\s*:\s*none", v, re.I) for k, v in attrs)
-        if tag in MAIN_ELEMENTS and kind == 0:
-            kind = 1
-        if tag in FURNITURE_ELEMENTS or hidden or tag == "header" and kind == 0 or tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names):
-            kind = -1
+        whole = tag in ("html", "body", *MAIN_ELEMENTS)
+        if kind == FURNITURE or tag in FURNITURE_ELEMENTS or hidden or not whole and any(map(COMMENT_NAMES.fullmatch, names)):
+            kind = FURNITURE
+        elif tag in MAIN_ELEMENTS:
+            kind = MAIN
+        elif tag in LIKELY_FURNITURE_ELEMENTS or tag == "header" and kind != MAIN or not whole and any(map(FURNITURE_NAMES.fullmatch, names)):
+            kind = LIKELY_FURNITURE
         self.open.append((tag, kind, unread or tag in UNREAD))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
