@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.llm import bm25_search, decontamination, html_text, language_id, line_dedup, pseudo_likelihood, quality_classifier, sentencepiece_codec, simhash, token_packing
+from ballpark.llm import bm25_search, decontamination, html_text, language_id, line_dedup, pseudo_likelihood, quality_classifier, sentencepiece_codec, simhash, subvector_clusters, token_packing, toxicity, whitening
 from ballpark.llm.shared import table
 
 
@@ -73,3 +73,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from trusted good documents and unlabelled ones."""
     return quality_classifier.quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its four leading components, scaled to unit variance."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a lexicon learned on three quarters of the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster and exact squared distance of every embedding after ten rounds with eight centroids."""
+    return subvector_clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
