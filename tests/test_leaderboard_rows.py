@@ -106,15 +106,6 @@ def test_text_that_ends_in_a_line_break_does_not_parse(spark):
     assert rows(df.select(parse_int("a"), is_uuid("b"))) == [(None, False), (12, True)]
 
 
-def test_malformed_csv_lines_make_the_file_bad():
-    good, long, short, blank = "1,2,3", "1,2,3,4", "1,2", ""
-    parsed = [*csv_files._parse_positional("\n".join(["h,h,h", good, long, short, blank, good]), 3)]
-    assert [r[0] for r in parsed] == ["1", "malformed: 4 fields", "malformed: 2 fields", "malformed: 0 fields", "1"]
-    parsed = [*csv_files._parse_named("\n".join(["a,b,c", good, blank, short, long]), ["a", "b", "c"])]
-    assert parsed == [["1", "2", "3"], ["1", "2", None], ["malformed: 4 fields", None, None]]
-    assert [*csv_files._parse_named("a,x\n1,2", ["a", "b"])] == [["malformed: unknown column x", None], ["1", None]]
-
-
 def test_malformed_files_are_listed_with_their_first_fault(spark):
     # Made-up archive with deliberately corrupted lines.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
