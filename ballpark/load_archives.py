@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.shared_dir or f"{args.store_dir}/_work")
     report = load_archives(spark, args.archives, args.store_dir)
     for row in report.orderBy("file_seq").toLocalIterator():
-        print(row.archive, row.member_name, row.status, f"{row.rows_added} added", f"{row.rows_replaced} replaced", sep="\t")
+        print(row.archive, row.member_name, row.status, f"{row.rows_added} added", f"{row.rows_replaced} replaced", row.reason or "", sep="\t")
 
 
 if __name__ == "__main__":

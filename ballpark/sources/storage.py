@@ -62,3 +62,10 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> Snapshot | None:
 
 def snapshot_path(table_dir: str, batch: int, last_file_seq: int, stopped: bool = False) -> str:
     return f"{table_dir}/snap-{batch:06d}-f{last_file_seq}{'-stopped' if stopped else ''}-{uuid.uuid4().hex[:8]}"
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The values for which a table partitioned by an integer column has a folder."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}="))
