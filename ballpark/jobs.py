@@ -460,6 +460,14 @@ def season_leaderboards(spark, tables_dir):
     return leaderboards.season_boards(t["game"], t["linescore"], t["runner_play"])
 
 
+def leaderboard_changes_after_load(spark, tables_dir):
+    """What loading the feeds into the stored tables changes on the six leaderboards."""
+    stored = _t(spark, tables_dir, "game", "linescore", "runner_play")
+    loads = (merge_games_into_table, append_linescores_to_table, append_runner_plays_to_table)
+    updated = [load(spark, tables_dir) for load in loads]
+    return leaderboards.board_changes(leaderboards.season_boards(*stored), leaderboards.season_boards(*updated))
+
+
 # Approximate answers -------------------------------------------------------
 
 def approx_top_aggressive_runners(spark, tables_dir):
@@ -572,3 +580,18 @@ def game_box_scores(spark, tables_dir):
     """One printable line score per game."""
     game, ls = _t(spark, tables_dir, "game", "linescore")
     return games.game_box_scores(game, ls)
+
+
+def game_scoring_plays(spark, tables_dir):
+    """Every play that brought runs, who scored, and the score after it."""
+    from ballpark.plans import games
+
+    return games.game_scoring_plays(*_t(spark, tables_dir, "runner_play", "play_situation"))
+
+
+def schedule_adjusted_run_ratings(spark, tables_dir):
+    """Scoring, run prevention and venue effects, adjusted for one another and for playing at home."""
+    from ballpark.plans import run_ratings
+
+    (game,) = _t(spark, tables_dir, "game")
+    return run_ratings.schedule_adjusted_run_ratings(game)

@@ -82,3 +82,43 @@ def game_turning_points(linescore: DataFrame, game: DataFrame) -> DataFrame:
     place = F.struct("swing", -F.col("inning"), -F.col("half"))
     best = swings.groupBy("gamepk").agg(F.max_by(F.struct("winnerid", "inning", "half", "chance", "swing"), place).alias("best"))
     return best.select("gamepk", "best.winnerid", "best.inning", "best.half", F.col("best.chance").alias("chance_before"), "best.swing")
+
+
+def game_scoring_plays(runner_play: DataFrame, play_situation: DataFrame) -> DataFrame:
+    """The scoring summary of every game: each play that brought runs, who scored, and the score after it.
+
+    A run is a runner safe at home on a play whose half-inning's side is known;
+    the top half scores for the away side.  Runners of a play are joined before
+    its situation is looked up, so the larger table shuffles as one row per play.
+    """
+    play = ["gamepk", "atbatindex", "playindex"]
+    runs = runner_play.where(~F.col("is_out") & (F.col("endbase") == "HM")).groupBy(*play).agg(
+        F.count("*").alias("runs"),
+        # A play has four runners at most.
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("runnerid", "runnerfullname"))), lambda r: r["runnerfullname"]), ", ").alias("scorers"),
+    )
+    sides = play_situation.where("half IN (0, 1)").select(*play, "inning", "half")
+    in_order = Window.partitionBy("gamepk").orderBy("atbatindex", "playindex")
+    score = [F.sum(F.when(F.col("half") == half, F.col("runs")).otherwise(0)).over(in_order) for half in (0, 1)]
+    scored = runs.join(sides, play).withColumns({"away_score": score[0], "home_score": score[1]})
+    lead = F.when(F.col("half") == 0, F.col("away_score") - F.col("home_score")).otherwise(F.col("home_score") - F.col("away_score"))
+    return scored.select(
+        *play, "inning", "half", "runs", "scorers", "away_score", "home_score",
+        ((lead > 0) & (lead - F.col("runs") <= 0)).alias("takes_lead"),
+    )
+
+
+GAME_SCORING_PLAYS_SQL = """
+WITH play AS (
+  SELECT gamepk, atbatindex, playindex, any_value(inning) AS inning, any_value(half) AS half, count(*) AS runs,
+         string_agg(runnerfullname, ', ' ORDER BY runnerid) AS scorers
+  FROM runner_play JOIN play_situation USING (gamepk, atbatindex, playindex)
+  WHERE NOT is_out AND endbase = 'HM' AND half IN (0, 1)
+  GROUP BY gamepk, atbatindex, playindex),
+total AS (
+  SELECT *, CAST(sum(runs * (1 - half)) OVER w AS BIGINT) AS away_score, CAST(sum(runs * half) OVER w AS BIGINT) AS home_score
+  FROM play WINDOW w AS (PARTITION BY gamepk ORDER BY atbatindex, playindex))
+SELECT *, CASE half WHEN 0 THEN away_score > home_score AND away_score - runs <= home_score
+                    ELSE home_score > away_score AND home_score - runs <= away_score END AS takes_lead
+FROM total
+"""

@@ -35,6 +35,13 @@ def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: i
     )
 
 
+def check_listed(batch: DataFrame, feed_files: DataFrame) -> None:
+    """Raise an error if ``feed_files`` lacks a file of the batch, so that its rows come again with the next start."""
+    unlisted = batch.select("file_seq").distinct().join(feed_files, "file_seq", "left_anti").first()
+    if unlisted is not None:
+        raise ValueError(f"feed file {unlisted.file_seq} is not listed in feed_files")
+
+
 def apply_feed_batch(
     spark: SparkSession,
     feed: str,
@@ -53,9 +60,7 @@ def apply_feed_batch(
     done = storage.latest_snapshot(spark, table_dir)
     if done is not None and (done.stopped or done.batch >= batch_id + 1):
         return  # a bad file ended the feed, or this micro-batch was committed before a restart
-    unlisted = batch.select("file_seq").distinct().join(feed_files, "file_seq", "left_anti").first()
-    if unlisted is not None:
-        raise ValueError(f"feed file {unlisted.file_seq} is not listed in feed_files")
+    check_listed(batch, feed_files)
     current = current_table(spark, table_dir_root, spec.table, spec.schema)
     empty = spark.createDataFrame([], spec.schema)
     if current is None:

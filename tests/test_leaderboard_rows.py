@@ -3,11 +3,12 @@
 import tempfile
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ballpark.functions.parsing import is_uuid, parse_int
-from ballpark.plans import leaderboards, models, ratings, runners
+from ballpark.plans import games, leaderboards, models, ratings, run_ratings, runners
 from ballpark.sources import csv_files
 
 GAMES = "gamepk long, gamedate timestamp_ntz, gametype string, awayteamid int, awayteamname string, awayteamscore int, hometeamid int, hometeamname string, hometeamscore int"
@@ -55,6 +56,19 @@ def test_wins_count_ties_and_missing_scores_as_tie(game):
     assert rows(leaderboards.top_teams_by_wins(game, k=1)) == [("Cats", 2)]
 
 
+def test_winner_labels(game):
+    assert sorted(rows(leaderboards.game_winner_labels(game))) == [(1, "Ants"), (2, "TIE"), (3, "TIE"), (4, "Ants"), (5, "Cats"), (6, "Cats")]
+
+
+def test_steals_count_in_games_of_the_type_only(spark, game):
+    steal = lambda pk, runner, event: (pk, 0, 0, runner, f"r{runner}", event, "1B", "2B", False)
+    steals = [steal(1, 7, "stolen_base_2b"), steal(2, 7, "stolen_base_home"), steal(4, 7, "stolen_base_3b"), steal(99, 7, "stolen_base_2b")]
+    steals += [steal(3, 8, "stolen_base_2b"), steal(3, 8, "caught_stealing_2b"), steal(3, 5, "stolen_base_2b")]
+    found = leaderboards.stolen_base_leaders(spark.createDataFrame(steals, PLAYS), game, at_least=1)
+    assert rows(found) == [(7, "r7", 2), (5, "r5", 1), (8, "r8", 1)]
+    assert rows(leaderboards.stolen_base_leaders(spark.createDataFrame(steals, PLAYS), game, at_least=2)) == [(7, "r7", 2)]
+
+
 def test_comebacks(game, linescore):
     deficits = {r.gamepk: (r.teamid, r.teamname, r.opposingteamname, r.deficit) for r in leaderboards.game_deficits(linescore, game).collect()}
     assert deficits == {1: (1, "Ants", "Bees", -2), 4: (1, "Ants", "Bees", -1), 5: (None, "Cats", "Bees", 0)}
@@ -125,3 +139,47 @@ def test_malformed_files_are_listed_with_their_first_fault(spark):
         (2, "linescores.csv", "linescores", None, None, "note"),
         (3, "runners.csv", "runners", 1, 3, None),
     ]
+
+
+def test_scoring_plays_keep_the_score(spark):
+    run = lambda at, runner, name, base="HM", out=False: (1, at, 0, runner, name, "single", "B", base, out)
+    plays = [run(1, 3, "Cy"), run(1, 2, "Bo"), run(1, 4, "Di", "3B"), run(2, 9, "Eve"), run(3, 8, "Flo"), run(3, 7, "Gus"), run(4, 1, "Hal", out=True), run(5, 1, "Ina"), run(6, 2, "Jo")]
+    sides = [(1, 1, 0, None, 0), (1, 2, 0, 1, 1), (1, 3, 0, 2, 1), (1, 4, 0, 2, 1), (1, 6, 0, None, None)]  # the side of plays 5 and 6 is unknown
+    found = games.game_scoring_plays(spark.createDataFrame(plays, PLAYS), spark.createDataFrame(sides, "gamepk long, atbatindex int, playindex int, inning int, half int"))
+    assert sorted(rows(found)) == [
+        (1, 1, 0, None, 0, 2, "Bo, Cy", 2, 0, True),
+        (1, 2, 0, 1, 1, 1, "Eve", 2, 1, False),
+        (1, 3, 0, 2, 1, 2, "Gus, Flo", 2, 3, True),
+    ]
+
+
+def test_run_ratings_minimise_the_shrunken_errors(game):
+    game = game.withColumn("venueid", F.when(F.col("gamepk") != 4, F.col("gamepk") % 2).cast("int"))
+    found = {(r.kind, r.id): (r.results, r.runs) for r in run_ratings.schedule_adjusted_run_ratings(game).collect()}
+    results = []
+    for g in game.where("awayteamscore IS NOT NULL AND hometeamscore IS NOT NULL").collect():
+        results.append(((("batting", g.awayteamid), ("fielding", g.hometeamid), ("venue", g.venueid)), 0, g.awayteamscore))
+        results.append(((("batting", g.hometeamid), ("fielding", g.awayteamid), ("venue", g.venueid)), 1, g.hometeamscore))
+    terms = sorted({t for r in results for t in r[0]}, key=repr)
+    # Least squares with one more row per shrunken term.
+    a = np.array([[float(t in r[0]) for t in terms] + [1.0, r[1]] for r in results] + np.eye(len(terms), len(terms) + 2).tolist())
+    best = np.linalg.lstsq(a, np.array([r[2] for r in results] + [0] * len(terms), float), rcond=None)[0]
+    assert found.keys() == set(terms)
+    for i, t in enumerate(terms):
+        assert found[t] == (sum(t in r[0] for r in results), pytest.approx(best[i] + best[-2] + best[-1] / 2))
+    assert run_ratings.schedule_adjusted_run_ratings(game.limit(0)).collect() == []
+
+
+def test_board_changes_match_null_entries(spark):
+    columns = "board string, place int, entity_id long, entity_name string, amount long, gamepk long"
+    before = spark.createDataFrame([("wins", 1, None, "Ants", 9, None), ("wins", 2, None, "Bees", 8, None)], columns)
+    after = spark.createDataFrame([("wins", 1, None, "Cats", 12, None), ("wins", 2, None, "Ants", 9, None)], columns)
+    assert sorted(rows(leaderboards.board_changes(before, after))) == [
+        ("wins", None, "Ants", None, 1, 9, 2, 9), ("wins", None, "Bees", None, 2, 8, None, None), ("wins", None, "Cats", None, None, None, 1, 12),
+    ]
+
+
+def test_models_of_empty_tables_and_teams_without_id(game, linescore, plays):
+    none = [models.fit_win_probability(linescore.limit(0), game), models.fit_steal_success(plays.limit(0), game), models.fit_game_outcome(game.limit(0)), models.fit_runner_profiles(plays.limit(0))]
+    assert all(m.scored.collect() == [] and m.holdout_auc is None for m in none)
+    assert sorted(r.gamepk for r in models.pregame_records(game).collect()) == [1, 4, 5, 6]
