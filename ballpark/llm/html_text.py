@@ -3,19 +3,21 @@
 A page is cut into blocks of text between block-level tags.  Each block is
 described by its word count and link density, those of its neighbours, and the
 kind of container it stands in.  A decision tree, trained on the small table of
-labelled blocks below, says which blocks are main text.
+labelled blocks below, says which blocks are main text.  Forms, adverts,
+notices, headers, footers and sidebars are not, however long; only a page
+without any other main text is searched for it there.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Elements without readable text of the page.
 UNREAD = {"script", "style", "template", "svg", "math", "iframe", "object", "canvas", "video", "audio", "select", "textarea", "button", "noscript", "title"}
@@ -25,7 +27,9 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one whose end tag HTML lets pages leave out; all blocks end a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-#: Kinds of containers.  Main text inside furniture stays furniture; what only looks like furniture is judged by its words and links.
+#: Elements that may stand in the head of a page; any other one begins the body.
+HEAD_ELEMENTS = {"title", "meta", "link", "script", "style", "base", "noscript", "template", "head", "html"}
+#: Kinds of containers.  Main text inside furniture stays furniture; an article may stand inside what only looks like it.
 MAIN, NEITHER, LIKELY_FURNITURE, FURNITURE = 1, 0, -1, -2
 MAIN_ELEMENTS = {"article", "main"}
 FURNITURE_ELEMENTS = {"nav", "footer", "aside", "head"}
@@ -49,11 +53,13 @@ LABELLED_BLOCKS = np.array([
     [40, 0.0, 60, 0.0, 12, 0.0, -2, 0], [90, 0.1, 30, 0.0, 4, 0.0, -2, 0], [25, 0.5, 12, 1.0, 2, 1.0, -2, 0], [300, 0.0, 8, 0.0, 50, 0.0, -2, 0],
     [6, 0.0, 40, 0.0, 40, 0.0, -2, 0], [1, 0.0, 3, 0.0, 3, 0.0, -2, 0],
     [3, 0.0, 40, 0.0, 60, 0.0, -1, 0], [12, 0.0, 2, 1.0, 50, 0.0, -1, 0], [24, 0.0, 60, 0.0, 70, 0.0, -1, 0], [2, 1.0, 2, 1.0, 2, 1.0, -1, 0],
-    [40, 0.8, 3, 1.0, 60, 0.0, -1, 0], [60, 0.7, 50, 0.0, 4, 0.0, -1, 0], [36, 0.0, 2, 1.0, 40, 0.0, -1, 1], [50, 0.1, 60, 0.0, 3, 0.0, -1, 1],
-    [90, 0.0, 12, 0.0, 0, 0.0, -1, 1], [200, 0.2, 0, 0.0, 80, 0.0, -1, 1],
+    [40, 0.8, 3, 1.0, 60, 0.0, -1, 0], [60, 0.7, 50, 0.0, 4, 0.0, -1, 0], [36, 0.0, 2, 1.0, 40, 0.0, -1, 0], [50, 0.1, 60, 0.0, 3, 0.0, -1, 0],
+    [90, 0.0, 12, 0.0, 0, 0.0, -1, 0], [200, 0.2, 0, 0.0, 80, 0.0, -1, 0],
     [45, 0.0, 6, 0.0, 60, 0.0, 0, 1], [80, 0.1, 45, 0.0, 30, 0.0, 0, 1], [30, 0.2, 80, 0.1, 3, 1.0, 0, 1], [22, 0.0, 2, 1.0, 0, 0.0, 0, 1],
     [6, 0.0, 40, 0.0, 50, 0.0, 0, 1], [4, 0.0, 1, 1.0, 70, 0.0, 0, 1], [9, 0.0, 55, 0.0, 2, 1.0, 0, 1], [150, 0.0, 0, 0.0, 0, 0.0, 0, 1],
     [1, 1.0, 0, 0.0, 1, 1.0, 0, 0], [3, 1.0, 1, 1.0, 40, 0.0, 0, 0], [12, 0.9, 4, 1.0, 6, 1.0, 0, 0], [25, 0.8, 60, 0.0, 3, 1.0, 0, 0],
+    [45, 1.0, 60, 0.0, 60, 0.0, 0, 0], [90, 0.9, 45, 0.0, 0, 0.0, 0, 0], [60, 0.0, 0, 0.0, 45, 1.0, 0, 1], [60, 0.0, 45, 1.0, 0, 0.0, 0, 1],
+    [40, 0.0, 90, 1.0, 30, 1.0, 0, 1], [150, 1.0, 0, 0.0, 80, 0.0, 0, 0],
     [5, 0.0, 2, 1.0, 3, 1.0, 0, 0], [7, 0.0, 3, 0.0, 2, 0.0, 0, 0], [4, 0.0, 6, 0.5, 0, 0.0, 0, 0], [2, 0.0, 0, 0.0, 4, 1.0, 0, 0],
 ])
 
@@ -67,7 +73,19 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # element, container kind, unread
         self.parts: list[str] = []
         self.linked = 0
-        self.link = False
+        self.link: int | None = None  # how many elements were open when the link began
+
+    def close_to(self, depth: int) -> None:
+        """Close all but the first ``depth`` open elements, and a link that began inside the closed ones."""
+        del self.open[depth:]
+        if self.link is not None and self.link > depth:
+            self.link = None
+
+    def end_head(self) -> None:
+        """Pages may leave out the end tag of their head."""
+        if any(tag == "head" for tag, *_ in self.open):
+            self.end_block()
+            self.close_to([tag for tag, *_ in self.open].index("head"))
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -76,20 +94,23 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_ELEMENTS and not (self.open and self.open[-1][2]):
+            self.end_head()
         if tag in INLINE:
-            self.link = True if tag == "a" else self.link
+            self.link = len(self.open) if tag == "a" else self.link
             if tag == "br":
                 self.parts.append(" ")
             return
         self.end_block()
-        self.link = False
         if tag not in UNREAD and (tag == "hr" or tag not in EMPTY):
             while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ())):
-                self.open.pop()
+                self.close_to(len(self.open) - 1)
         if tag in EMPTY:
             return
         kind, unread = self.open[-1][1:] if self.open else (0, False)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+        if kind == MAIN:
+            names = [n for n in names if n.lower() != "header"]  # an article's own header holds its title
         hidden = any(k == "hidden" or k == "style" and v and re.search(r"display\s*:\s*none", v, re.I) for k, v in attrs)
         whole = tag in ("html", "body", *MAIN_ELEMENTS)
         if kind == FURNITURE or tag in FURNITURE_ELEMENTS or hidden or not whole and any(map(COMMENT_NAMES.fullmatch, names)):
@@ -105,18 +126,20 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
-            self.link = self.link and tag != "a"
+            self.link = None if tag == "a" else self.link
             return
         self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self.close_to(i)
                 break
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
+            if data.strip():
+                self.end_head()
             self.parts.append(data)
-            if self.link:
+            if self.link is not None:
                 self.linked += len(data.split())
 
 
@@ -171,12 +194,29 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> Tree:
     return tree
 
 
+def main_blocks(features: np.ndarray, tree: Tree) -> np.ndarray:
+    """Which blocks are main text.
+
+    If the tree finds none, the page is either short -- then all its unlinked
+    blocks outside furniture count -- or keeps its text where furniture is to be expected,
+    which has to be several times as long to be believed.
+    """
+    keep = tree.predict(features)
+    if keep.any():
+        return keep
+    words, density, container = features[:, 0], features[:, 1], features[:, -1]
+    short = (container > LIKELY_FURNITURE) & (density < 0.5)
+    as_neither = np.column_stack([features[:, :-1], np.where(container == LIKELY_FURNITURE, NEITHER, container)])
+    looks_like_furniture = tree.predict(as_neither)
+    return looks_like_furniture if words[looks_like_furniture].sum() > 5 * words[short].sum() else short
+
+
 def main_text(html: str | None, tree: Tree) -> str:
     """Main blocks of a page in order, one a line; empty if there are none."""
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    return "\n".join(text for (text, *_), keep in zip(blocks, tree.predict(block_features(blocks))) if keep)
+    return "\n".join(text for (text, *_), keep in zip(blocks, main_blocks(block_features(blocks), tree)) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -188,10 +228,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     tree = grow_tree(LABELLED_BLOCKS[:, :-1], LABELLED_BLOCKS[:, -1])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            text = [main_text(h, tree) for h in b["html"]]
-            yield b[["page_id", "url"]].assign(text=text, n_chars=[*map(len, text)])
+    @F.pandas_udf("string")
+    def text(html: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, tree) for h in html], dtype=object)
 
-    kinds = dict(pages.dtypes)
-    return pages.select("page_id", "url", "html").mapInPandas(run, f"page_id {kinds['page_id']}, url string, text string, n_chars long")
+    return pages.select("page_id", F.col("url").cast("string").alias("url"), text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
