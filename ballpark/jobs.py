@@ -431,14 +431,14 @@ def load_archive_in_runs(spark, tables_dir, files_per_commit=8, commits_per_run=
     finds nothing left to commit.  The tables end as one uninterrupted load.
     """
     from ballpark.plans import archive
-    from ballpark.sources import storage
+    from ballpark.sources.store import open_store
     from ballpark.sources.tables import new_job_dir
 
     feeds = _feeds(spark, tables_dir)
     out_dir = new_job_dir(spark, "load_archive_in_runs")
 
     def state():
-        return [storage.latest_snapshot(spark, f"{out_dir}/{s.table}") for s in archive.FEED_LOADS.values()]
+        return [open_store(spark, f"{out_dir}/{s.table}").commit for s in archive.FEED_LOADS.values()]
 
     while True:
         before = state()

@@ -1,12 +1,12 @@
-"""Loading whole archives into table snapshots, resumably.
+"""Loading whole archives into stored tables, resumably.
 
 ``load_archive`` gates each feed on its own, then applies the accepted files
 of each feed in ``file_seq`` order, in commits of at most ``files_per_commit``
-files.  Every commit merges its files into the table as committed so far and writes
-a snapshot named after the last file it includes: the whole new table for
-games (versions replace rows), only the added rows for the append-only
-linescore and runner_play tables.  A
-restarted load reads those names and continues after the last committed file
+files.  Every commit merges its files into the table as committed so far and notes
+the last file it includes.  Tables are kept in buckets of games: a commit of games
+rewrites only the buckets in which a game is new or replaced, and the append-only
+linescore and runner_play tables gain only their new rows.  A
+restarted load continues after the last committed file
 of each feed, so no file is applied twice or lost.  This is exact because
 every merge is order-respecting: the stored table counts as the earliest
 arrival, game versions compete by date as in one run, linescore scores are
@@ -21,25 +21,26 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark.functions.parsing import parse_int
 from ballpark.operators import quality
 from ballpark.plans import loads
-from ballpark.schemas import GAME_SCHEMA, LINESCORE_SCHEMA, RUNNER_PLAY_SCHEMA
+from ballpark.schemas import GAME_KEY, GAME_SCHEMA, LINESCORE_KEY, LINESCORE_SCHEMA, RUNNER_PLAY_KEY, RUNNER_PLAY_SCHEMA
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
+from ballpark.sources.store import Store, open_store, publish, stage, stored_rows, touched_buckets
 from ballpark.sources.tables import feed_rows, keep_ids
 
 
 @dataclass(frozen=True)
 class FeedLoad:
-    """How one feed loads: its table, checks, merge rule and storage.
+    """How one feed loads: its table, checks and merge rule.
 
-    ``append_only`` tables never change a stored row, so each commit stores
-    only its new rows as another part and the table is the union of its
-    committed parts; other tables store a whole new snapshot per commit.
+    ``append_only`` tables never change a stored row, so each commit stores only its new rows.
     """
 
     feed: str
     table: str
+    keys: list[str]
     schema: object
     report: Callable[..., DataFrame]
     merge: Callable[..., DataFrame]
@@ -47,12 +48,12 @@ class FeedLoad:
 
 
 FEED_LOADS = {
-    "games": FeedLoad("games", "game", GAME_SCHEMA, quality.games_report, loads.merge_games, False),
+    "games": FeedLoad("games", "game", GAME_KEY, GAME_SCHEMA, quality.games_report, loads.merge_games, False),
     "linescores": FeedLoad(
-        "linescores", "linescore", LINESCORE_SCHEMA, quality.linescores_report, loads.merge_linescores, True
+        "linescores", "linescore", LINESCORE_KEY, LINESCORE_SCHEMA, quality.linescores_report, loads.merge_linescores, True
     ),
     "runners": FeedLoad(
-        "runners", "runner_play", RUNNER_PLAY_SCHEMA, quality.runners_report, loads.merge_runner_plays, True
+        "runners", "runner_play", RUNNER_PLAY_KEY, RUNNER_PLAY_SCHEMA, quality.runners_report, loads.merge_runner_plays, True
     ),
 }
 
@@ -62,13 +63,33 @@ FEED_LOADS = {
 BLOCK_ROWS = 1_000_000
 
 
-def commit_rows(
-    spec: FeedLoad, current: DataFrame | None, accepted: DataFrame, block_rows: int | None = None
-) -> DataFrame:
-    """What one commit stores: the new part of an append-only table, else the whole table."""
-    if spec.append_only and current is not None:
-        return spec.merge(current, accepted, only_new=True, block_rows=block_rows)
-    return spec.merge(current, accepted, block_rows=block_rows)
+def _stage_games(spark: SparkSession, spec: FeedLoad, store: Store, accepted: DataFrame) -> Store:
+    """Rewrite the buckets in which a game is new or replaced; versions that lose to the stored row touch none."""
+    known = stored_rows(spark, store, spec.table, spec.schema).select("gamepk", F.col("gamedate").alias("known_date"), F.lit(True).alias("known"))
+    rows = accepted.withColumn("key", parse_int("gamepk", wide=True))
+    dates = loads.typed_game_rows(accepted).select("gamepk", "gamedate").groupBy("gamepk").agg(F.max("gamedate").alias("gamedate"))
+    changed = dates.join(known, "gamepk", "left").where("known IS NULL OR gamedate > known_date")
+    touched = touched_buckets(store, changed, "gamepk")
+    if not touched:
+        return store
+    current = stored_rows(spark, store, spec.table, spec.schema, touched)
+    merged = spec.merge(current, rows.where(store.bucket("key").isin(touched)).drop("key"), block_rows=BLOCK_ROWS)
+    return stage(store, spec.table, merged, "gamepk", replaced=touched)
+
+
+def _stage_new_rows(spark: SparkSession, spec: FeedLoad, store: Store, accepted: DataFrame) -> Store:
+    """Add the rows whose key the table lacks; only buckets of the games in ``accepted`` are read."""
+    key = next(c for c in accepted.columns if c.lower() == spec.keys[0])
+    touched = touched_buckets(store, accepted, parse_int(key, wide=True))
+    current = stored_rows(spark, store, spec.table, spec.schema, touched)
+    return stage(store, spec.table, spec.merge(current, accepted, only_new=True, block_rows=BLOCK_ROWS), "gamepk")
+
+
+def stage_accepted(spark: SparkSession, spec: FeedLoad, store: Store, accepted: DataFrame) -> Store:
+    """Merge accepted feed rows into a stored table; readers see nothing of it before the store is published."""
+    if not any(table == spec.table for table, *_ in store.folders):
+        return stage(store, spec.table, spec.merge(None, accepted, block_rows=BLOCK_ROWS), "gamepk")
+    return (_stage_new_rows if spec.append_only else _stage_games)(spark, spec, store, accepted)
 
 
 class CommitBudget:
@@ -86,13 +107,9 @@ class CommitBudget:
 
 
 def current_table(spark: SparkSession, out_dir: str, table: str, schema) -> DataFrame | None:
-    """The table as committed: its newest snapshot, or all parts of an append-only table."""
-    spec = next(s for s in FEED_LOADS.values() if s.table == table)
-    snaps = storage.committed_snapshots(spark, f"{out_dir}/{table}")
-    if not snaps:
-        return None
-    paths = [s.path for s in snaps] if spec.append_only else [snaps[-1].path]
-    return spark.read.schema(schema).parquet(*paths)
+    """The table as last committed; None before the first commit."""
+    store = open_store(spark, f"{out_dir}/{table}")
+    return stored_rows(spark, store, table, schema) if store.commit else None
 
 
 def load_feed(
@@ -122,37 +139,27 @@ def load_feed(
         spec.report(feed_files, rows, skip_bad),
         storage.snapshot_path(f"{out_dir}/_reports/{feed}", 0, -1),
     )
-    table_dir = f"{out_dir}/{spec.table}"
-    latest = storage.latest_snapshot(spark, table_dir)
-    done_upto = latest.last_file_seq if latest else None
-    todo = report.where(F.col("status") == "loaded")
-    if done_upto is not None:
-        todo = todo.where(F.col("file_seq") > done_upto)
+    store = open_store(spark, f"{out_dir}/{spec.table}")
+    todo = report.where((F.col("status") == "loaded") & (F.col("file_seq") > (store.last_file_seq if store.commit else -(2**63))))
     # One row per accepted file: the list of file ids, never feed rows.
     files = [r.file_seq for r in todo.select("file_seq").orderBy("file_seq").collect()]
-    batch = latest.batch if latest else 0
-    if latest is None and not files:
+    if not store.commit and not files and not budget.spent():
         # Nothing accepted: the table is the stored one (or empty) as it stands.
-        if not budget.spent():
-            base = stored if stored is not None else spark.createDataFrame([], spec.schema)
-            write_snapshot(base.select(*spec.schema.fieldNames()), storage.snapshot_path(table_dir, 0, -1))
-            budget.take()
-        return report
-    step = files_per_commit or len(files)
+        publish(spark, store if stored is None else stage(store, spec.table, stored.select(*spec.schema.fieldNames()), "gamepk"))
+        budget.take()
+    step = files_per_commit or len(files) or 1
     for i in range(0, len(files), step):
         if budget.spent():
             break
         chunk = files[i:i + step]
         # The range filter reaches the Parquet scan; the semi-join keeps exactly the chunk.
         chunk_rows = keep_ids(rows.where(F.col("file_seq").between(chunk[0], chunk[-1])), "file_seq", chunk)
-        current = current_table(spark, out_dir, spec.table, spec.schema)
-        batch += 1
-        # The first commit seeds the table with the stored rows, whole.
-        if current is not None:
-            stored_rows = commit_rows(spec, current, chunk_rows, BLOCK_ROWS)
+        if stored is not None and not store.commit:
+            # The first commit seeds the table with the stored rows, whole.
+            store = stage(store, spec.table, spec.merge(stored, chunk_rows, block_rows=BLOCK_ROWS), "gamepk")
         else:
-            stored_rows = spec.merge(stored, chunk_rows, block_rows=BLOCK_ROWS)
-        write_snapshot(stored_rows, storage.snapshot_path(table_dir, batch, chunk[-1]))
+            store = stage_accepted(spark, spec, store, chunk_rows)
+        store = publish(spark, store, last_file_seq=chunk[-1])
         budget.take()
     return report
 
@@ -194,7 +201,7 @@ def load_archive(
 
 
 def loaded_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The current snapshot of each table written under ``out_dir``."""
+    """Each table written under ``out_dir``, as last committed."""
     return {
         spec.table: current_table(spark, out_dir, spec.table, spec.schema)
         for spec in FEED_LOADS.values()

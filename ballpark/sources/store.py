@@ -1,4 +1,4 @@
-"""Lasting tables kept in key buckets and published together.
+"""Tables kept in key buckets; those of one store are published together.
 
 All tables below one folder share their first key column and are split by its
 hash into the same number of buckets.  A commit stages the rows of the buckets
@@ -31,25 +31,32 @@ _RECORD = "table string, bucket int, buckets int, path string"
 
 @dataclass(frozen=True)
 class Store:
-    """The tables as of one record: the folders of each table and bucket."""
+    """The tables as of one record: the folders of each table and bucket.
+
+    A record may also note the last feed file it includes, which is what a
+    restarted load resumes from, and that a bad file has ended the feed.
+    """
 
     root: str
     buckets: int
     commit: int = 0
+    last_file_seq: int = -1
+    stopped: bool = False
     folders: frozenset[tuple[str, int, str]] = frozenset()
 
     def bucket(self, key: str | Column) -> Column:
         return F.pmod(F.xxhash64(F.col(key).cast("long") if isinstance(key, str) else key), F.lit(self.buckets)).cast("int")
 
 
-def open_store(spark: SparkSession, root: str, buckets: int = 32) -> Store:
-    """The store as last published; a new one gets ``buckets`` buckets for good."""
-    record = storage.latest_snapshot(spark, f"{root}/_commits")
-    if record is None:
+def open_store(spark: SparkSession, root: str, buckets: int = 32, upto: int | None = None) -> Store:
+    """The store as last published, or as of commit ``upto``; a new one gets ``buckets`` buckets for good."""
+    records = [r for r in storage.committed_snapshots(spark, f"{root}/_commits") if upto is None or r.batch <= upto]
+    if not records:
         return Store(root, buckets)
-    rows = spark.read.schema(_RECORD).parquet(record.path).collect()
+    last = records[-1]
+    rows = spark.read.schema(_RECORD).parquet(last.path).collect()
     named = frozenset((r["table"], r["bucket"], r["path"]) for r in rows if r["path"])
-    return Store(root, rows[0]["buckets"], record.batch, named)
+    return Store(root, rows[0]["buckets"], last.batch, last.last_file_seq, last.stopped, named)
 
 
 def stored_rows(spark: SparkSession, store: Store, table: str, schema: StructType, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -79,9 +86,10 @@ def stage(store: Store, table: str, rows: DataFrame, key: str, replaced: Iterabl
     return replace(store, folders=frozenset(kept | written))
 
 
-def publish(spark: SparkSession, store: Store) -> Store:
-    """Make the staged folders of all tables the current ones, in one step."""
+def publish(spark: SparkSession, store: Store, commit: int | None = None, last_file_seq: int = -1, stopped: bool = False) -> Store:
+    """Make the staged folders of all tables the current ones, in one step; the commit gets the next number unless one is given."""
+    commit = store.commit + 1 if commit is None else commit
     named = sorted(store.folders) or [("", -1, "")]
     record = spark.createDataFrame([(t, b, store.buckets, p) for t, b, p in named], _RECORD).coalesce(1)
-    write_snapshot(record, storage.snapshot_path(f"{store.root}/_commits", store.commit + 1, -1))
-    return replace(store, commit=store.commit + 1)
+    write_snapshot(record, storage.snapshot_path(f"{store.root}/_commits", commit, last_file_seq, stopped))
+    return replace(store, commit=commit, last_file_seq=last_file_seq, stopped=stopped)

@@ -5,14 +5,14 @@ oldest first).  Each micro-batch goes through ``foreachBatch``:
 
 1. keep the rows of the feed's members and stop for good at the first bad
    file, exactly as the batch loads gate;
-2. merge the accepted rows into the table's newest snapshot with the batch
-   load's rule (latest version, or first arrival);
-3. write a new snapshot named after the micro-batch id.
+2. merge the accepted rows into the table with the batch load's rule (latest
+   version, or first arrival), touching only the buckets that change;
+3. publish the table under the number of the micro-batch.
 
-Snapshots make the sink idempotent: a micro-batch replayed after a restart
-finds its snapshot already committed and does nothing, and the stream's own
+That makes the sink idempotent: a micro-batch replayed after a restart
+finds its commit already there and does nothing, and the stream's own
 checkpoint (under the cluster's shared folder) makes sure no file is skipped.
-The gate's stop is part of the snapshot's name, so rows and stop are committed
+The gate's stop is part of the commit, so rows and stop are published
 together and no restart can come between them.
 """
 
@@ -20,9 +20,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballpark.plans.archive import FEED_LOADS, commit_rows, current_table
-from ballpark.sources import storage
-from ballpark.sources.sinks import write_snapshot
+from ballpark.plans.archive import FEED_LOADS, current_table, stage_accepted
+from ballpark.sources.store import open_store, publish
 from ballpark.sources.tables import feed_rows, keep_ids
 
 
@@ -56,29 +55,19 @@ def apply_feed_batch(
     that its rows come again with the next start instead of getting lost.
     """
     spec = FEED_LOADS[feed]
-    table_dir = f"{table_dir_root}/{spec.table}"
-    done = storage.latest_snapshot(spark, table_dir)
-    if done is not None and (done.stopped or done.batch >= batch_id + 1):
+    store = open_store(spark, f"{table_dir_root}/{spec.table}")
+    if store.stopped or store.commit >= batch_id + 1:
         return  # a bad file ended the feed, or this micro-batch was committed before a restart
     check_listed(batch, feed_files)
-    current = current_table(spark, table_dir_root, spec.table, spec.schema)
-    empty = spark.createDataFrame([], spec.schema)
-    if current is None:
-        current = empty
     rows = feed_rows(batch, feed_files, feed)
     report = spec.report(feed_files.join(rows.select("file_seq").distinct(), "file_seq", "left_semi"), rows)
     statuses = report.select("file_seq", "status").collect()  # one row per file of the batch
     loaded = sorted(r.file_seq for r in statuses if r.status == "loaded")
     if loaded:
-        accepted = keep_ids(rows, "file_seq", loaded)
-        merged = commit_rows(spec, current, accepted)
-        last = loaded[-1]
-    else:
-        # Nothing accepted: still commit the micro-batch, with no change to the table.
-        merged = empty if spec.append_only else current
-        last = done.last_file_seq if done else -1
+        store = stage_accepted(spark, spec, store, keep_ids(rows, "file_seq", loaded))
     stopped = any(r.status != "loaded" for r in statuses)
-    write_snapshot(merged, storage.snapshot_path(table_dir, batch_id + 1, last, stopped))
+    # Published even if nothing was accepted, so that a replay of the micro-batch is recognised.
+    publish(spark, store, batch_id + 1, loaded[-1] if loaded else store.last_file_seq, stopped)
 
 
 def start_feed_ingest(

@@ -6,8 +6,8 @@ batch touched, the old winning version's result is withdrawn (-1) and the new
 one counted (+1).  Only the batch's own games are compared, so the work per
 batch grows with the batch, not with the table; the standings table itself is
 one row per (game type, team).  The difference is taken between the game
-snapshots of this micro-batch and of the one before, found by their numbers, so
-a restart between the two writes repeats it exactly.
+table as of this micro-batch and as of the one before, in the buckets that
+changed, so a restart between the two writes repeats it exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ballpark.plans.teams import team_sides
 from ballpark.schemas import GAME_SCHEMA
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
+from ballpark.sources.store import open_store, stored_rows
 from ballpark.streaming.ingest import apply_feed_batch, feed_stream
 
 STANDINGS_SCHEMA = "gametype string, teamid int, games long, wins long, losses long, ties long"
@@ -49,19 +50,18 @@ def apply_standings_batch(
     if done is not None and done.batch >= batch_id + 1:
         return
     apply_feed_batch(spark, "games", batch, batch_id, feed_files, root)
-    games = storage.committed_snapshots(spark, f"{root}/game")
-    after = [g for g in games if g.batch == batch_id + 1]
-    before = [g for g in games if g.batch <= batch_id]
+    after = open_store(spark, f"{root}/game", upto=batch_id + 1)
+    before = open_store(spark, f"{root}/game", upto=batch_id)
     standings = _latest(spark, standings_dir, STANDINGS_SCHEMA)
-    if after:  # none once a bad file has ended the feed
+    changed = {bucket for _, bucket, _ in after.folders ^ before.folders}
+    if changed:  # none once a bad file has ended the feed
         keys = batch.select(parse_int("gamepk", wide=True).alias("gamepk")).where(
             F.col("gamepk").isNotNull()
         ).distinct()
-        new = spark.read.schema(GAME_SCHEMA).parquet(after[-1].path).join(keys, "gamepk", "left_semi")
-        delta = _results(new, 1)
-        if before:
-            old = spark.read.schema(GAME_SCHEMA).parquet(before[-1].path).join(keys, "gamepk", "left_semi")
-            delta = delta.unionByName(_results(old, -1))
+        new, old = (
+            stored_rows(spark, store, "game", GAME_SCHEMA, changed).join(keys, "gamepk", "left_semi") for store in (after, before)
+        )
+        delta = _results(new, 1).unionByName(_results(old, -1))
         standings = (
             standings.unionByName(delta)
             .groupBy("gametype", "teamid")

@@ -126,10 +126,10 @@ def test_archive_in_bounded_runs_equals_one_load(spark):
     one = _dir(spark, "one")
     report = archive.load_archive(spark, *feeds, one)
     runs_dir = _dir(spark, "runs")
-    from ballpark.sources import storage
+    from ballpark.sources.store import open_store
 
     def state():
-        return [storage.latest_snapshot(spark, f"{runs_dir}/{t}") for t in ("game", "linescore", "runner_play")]
+        return [open_store(spark, f"{runs_dir}/{t}").commit for t in ("game", "linescore", "runner_play")]
 
     runs = 0
     while True:
