@@ -13,7 +13,8 @@ from ballpark.operators import quality
 from ballpark.operators.fold import fold_runner_segments
 from ballpark.operators.runs import feed_runs as _feed_runs
 from ballpark.operators.scoring import running_score
-from ballpark.plans import feed_reports, games, leaderboards, loads, runners, situations, teams
+from ballpark.plans import feed_reports, games, leaderboards, loads, run_ratings, runners, situations, teams
+from ballpark.plans.archive import BLOCK_ROWS
 from ballpark.sources.tables import feed_member_listing as _feed_member_listing
 from ballpark.sources.tables import read_table
 
@@ -267,25 +268,25 @@ def first_arrival_linescores(spark, tables_dir):
 def feed_runs(spark, tables_dir):
     """Run number, position and length of every runners feed row."""
     (rf,) = _t(spark, tables_dir, "runner_feed")
-    return _feed_runs(rf)
+    return _feed_runs(rf, block_rows=BLOCK_ROWS)
 
 
 def half_inning_running_score(spark, tables_dir):
     """Batting side's score and lead before every linescores feed row."""
     (lf,) = _t(spark, tables_dir, "linescore_feed")
-    return running_score(lf)
+    return running_score(lf, block_rows=BLOCK_ROWS)
 
 
 def runner_segment_fold(spark, tables_dir):
     """Runner movement segments folded into one row per run."""
     (rf,) = _t(spark, tables_dir, "runner_feed")
-    return fold_runner_segments(rf)
+    return fold_runner_segments(rf, block_rows=BLOCK_ROWS)
 
 
 def runner_plays_home_normalized(spark, tables_dir):
     """The segment fold with later outs at home recorded as 'HM'."""
     (rf,) = _t(spark, tables_dir, "runner_feed")
-    return fold_runner_segments(rf, normalize_home=True)
+    return fold_runner_segments(rf, normalize_home=True, block_rows=BLOCK_ROWS)
 
 
 # Feeds: quality ------------------------------------------------------------
@@ -584,14 +585,10 @@ def game_box_scores(spark, tables_dir):
 
 def game_scoring_plays(spark, tables_dir):
     """Every play that brought runs, who scored, and the score after it."""
-    from ballpark.plans import games
-
     return games.game_scoring_plays(*_t(spark, tables_dir, "runner_play", "play_situation"))
 
 
 def schedule_adjusted_run_ratings(spark, tables_dir):
     """Scoring, run prevention and venue effects, adjusted for one another and for playing at home."""
-    from ballpark.plans import run_ratings
-
     (game,) = _t(spark, tables_dir, "game")
     return run_ratings.schedule_adjusted_run_ratings(game)

@@ -365,35 +365,20 @@ def lead_changes_per_game(linescore: DataFrame, game: DataFrame) -> DataFrame:
     """Times the lead changed hands per game, from the leads before each half-inning.
 
     The home lead before each half-inning and the final home lead form a
-    sequence per game; zero leads are dropped and sign changes between
-    neighbours counted.
+    sequence per game; a lead counts as changed where its sign differs from the
+    last one that was not zero.
     """
-    leads = linescore.select(
-        "gamepk", "inning", "half",
-        F.when(F.col("half") == 1, F.col("battingteam_score_diff"))
-        .otherwise(-F.col("battingteam_score_diff"))
-        .alias("lead"),
-    )
-    final = (
-        game.where(both_scored())
-        .join(linescore.select("gamepk").distinct(), "gamepk", "left_semi")
-        .select(
-            "gamepk", F.lit(2147483647).alias("inning"), F.lit(0).alias("half"),
-            (F.col("hometeamscore") - F.col("awayteamscore")).alias("lead"),
-        )
-    )
-    seq = leads.unionByName(final).where(F.col("lead") != 0)
-    w = Window.partitionBy("gamepk").orderBy("inning", "half")
-    sign = F.signum("lead")
-    changes = (
-        seq.select("gamepk", (sign != F.lag(sign).over(w)).alias("changed"))
-        .groupBy("gamepk")
-        .agg(_count(F.col("changed")).alias("lead_changes"))
-    )
-    games = linescore.select("gamepk").distinct()
-    return games.join(changes, "gamepk", "left").select(
-        "gamepk", F.coalesce("lead_changes", F.lit(0)).cast("bigint").alias("lead_changes")
+    lead = F.when(F.col("half") == 1, F.col("battingteam_score_diff")).otherwise(-F.col("battingteam_score_diff"))
+    ahead = F.nullif(F.signum(lead), F.lit(0.0))
+    before = Window.partitionBy("gamepk").orderBy("inning", "half").rowsBetween(Window.unboundedPreceding, -1)
+    halves = linescore.select("gamepk", "inning", "half", ahead.alias("ahead"))
+    games = halves.withColumn("changed", F.col("ahead") != F.last("ahead", ignorenulls=True).over(before)).groupBy("gamepk").agg(
+        _count(F.col("changed")).alias("changes"),
+        F.max_by("ahead", F.when(F.col("ahead").isNotNull(), F.struct("inning", "half"))).alias("ahead"),
     )
+    final = game.where(both_scored()).select("gamepk", F.signum(F.col("hometeamscore") - F.col("awayteamscore")).alias("final"))
+    last_change = F.coalesce((F.col("final") != 0) & (F.col("final") != F.col("ahead")), F.lit(False))
+    return games.join(final, "gamepk", "left").select("gamepk", (F.col("changes") + last_change.cast("int")).cast("bigint").alias("lead_changes"))
 
 
 LEAD_CHANGES_PER_GAME_SQL = """

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -90,6 +91,7 @@ def publish(spark: SparkSession, store: Store, commit: int | None = None, last_f
     """Make the staged folders of all tables the current ones, in one step; the commit gets the next number unless one is given."""
     commit = store.commit + 1 if commit is None else commit
     named = sorted(store.folders) or [("", -1, "")]
-    record = spark.createDataFrame([(t, b, store.buckets, p) for t, b, p in named], _RECORD).coalesce(1)
+    rows = pa.Table.from_pylist([{"table": t, "bucket": b, "buckets": store.buckets, "path": p} for t, b, p in named])
+    record = spark.createDataFrame(rows, _RECORD).coalesce(1)
     write_snapshot(record, storage.snapshot_path(f"{store.root}/_commits", commit, last_file_seq, stopped))
     return replace(store, commit=commit, last_file_seq=last_file_seq, stopped=stopped)

@@ -183,3 +183,23 @@ def test_models_of_empty_tables_and_teams_without_id(game, linescore, plays):
     none = [models.fit_win_probability(linescore.limit(0), game), models.fit_steal_success(plays.limit(0), game), models.fit_game_outcome(game.limit(0)), models.fit_runner_profiles(plays.limit(0))]
     assert all(m.scored.collect() == [] and m.holdout_auc is None for m in none)
     assert sorted(r.gamepk for r in models.pregame_records(game).collect()) == [1, 4, 5, 6]
+
+
+def test_places_of_a_long_board(spark):
+    amounts = [5, 9, 5, 2, 9, 5, 1]
+    board = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "id long, amount long")
+    expected = {i: place for place, (_, i) in enumerate(sorted((-a, i) for i, a in enumerate(amounts)), start=1)}
+    assert {r.id: r.place for r in leaderboards.with_places(board, "amount", ["id"]).collect()} == expected
+
+
+def test_all_boards_in_one_table(game, linescore, plays):
+    boards = {}
+    for r in leaderboards.season_boards(game, linescore, plays).collect():
+        boards.setdefault(r.board, {})[r.place] = (r.entity_id, r.entity_name, r.amount, r.gamepk)
+    assert boards == {
+        "top_teams_by_wins": {1: (None, "Cats", 2, None), 2: (None, "TIE", 2, None), 3: (None, "Ants", 1, None)},
+        "extra_bases_taken": {1: (7, "Ann", 2, None), 2: (8, "Bob", 1, None)},
+        "largest_comeback": {1: (1, "Ants", -2, 1)},
+        "most_comeback_wins": {1: (1, "Ants", 2, None)},
+        "most_aggressive_runners": {1: (7, "Ann", 3, None), 2: (8, "Bob", 3, None)},
+    }
