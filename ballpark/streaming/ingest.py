@@ -25,8 +25,12 @@ from ballpark.sources.store import open_store, publish
 from ballpark.sources.tables import feed_rows, keep_ids
 
 
-def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream feed rows from Parquet files arriving in ``source_dir``, oldest first."""
+def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 20) -> DataFrame:
+    """Stream feed rows from Parquet files arriving in ``source_dir``, oldest first.
+
+    A micro-batch takes up to ``files_per_batch`` waiting files, judged and merged
+    in file order, so a backlog costs few commits.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
