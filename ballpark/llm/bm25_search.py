@@ -114,7 +114,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
     """``query_id, rank, doc_id, score``: the ``k`` best documents for every query text.
 
     Both tables have doc_id and text.  A term counts as often as the query has
-    it.  Equal scores are ranked by doc_id.  Documents without a common term
+    it.  Equal scores are ranked by doc_id, a null one last.  Documents without a common term
     are not results, so null and empty queries have none.  Ids should be
     unique; rows that repeat an id are documents of their own.  Each pair of a
     shard and a block of queries is one task of bounded size.
@@ -138,7 +138,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
         left, right = left.sort_by("id").combine_chunks(), right.combine_chunks()
         flat = lambda table, column: table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(table) else np.empty(0)
         sizes = np.array([*map(len, left.column("terms"))], np.int64) if len(left) else np.empty(0, np.int64)
-        ids, length = left.column("id").to_numpy(), np.repeat(left.column("words").to_numpy(), sizes)
+        ids, length = left.column("id").to_pylist(), np.repeat(left.column("words").to_numpy(), sizes)
         counts = flat(left, "counts").astype(float)
         index = ShardIndex(flat(left, "terms").astype(np.int64), np.repeat(np.arange(len(left)), sizes), counts * (k1 + 1) / (counts + k1 * (1 - b + b * length / mean)), len(left))
         out: list[tuple[int, int, float]] = []
@@ -146,10 +146,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
         terms, idfs = flat(right, "terms").astype(np.int64), flat(right, "idfs").astype(float)
         for query, start, end in zip(right.column("id").to_pylist(), ends, ends[1:]):
             found, scores = index.top(terms[start:end], idfs[start:end], k)
-            out += zip([query] * len(found), ids[found].tolist(), scores.tolist())
+            out += zip([query] * len(found), (ids[i] for i in found), scores.tolist())
         columns = [*zip(*out)] or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
     pairs = dealt.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInArrow(run, "query_id long, doc_id long, score double")
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return pairs.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
