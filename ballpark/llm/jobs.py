@@ -30,11 +30,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document, how far the second-best segmentation is behind, and whether decoding gives the text back."""
+    """SentencePiece ids of every document, the second-best segmentation and how far it is behind, and whether decoding gives the text back."""
     pieces = sentencepiece_codec.Pieces.load(tokenizer_file("piece_bpe_32k.model"))
     encoded = sentencepiece_codec.encode(table(spark, tables_dir, "documents"), pieces, n_best=2)
     return encoded.select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), "score", (F.col("score") - F.get("runners_up", F.lit(0))["score"]).alias("margin"), "round_trip"
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), "score", "runners_up", (F.col("score") - F.get("runners_up", F.lit(0))["score"]).alias("margin"), "round_trip"
     )
 
 

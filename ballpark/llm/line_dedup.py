@@ -30,10 +30,12 @@ def _key(doc_id: str, text: str) -> list[Column]:
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """Non-blank lines: document (d, t), place s among its non-blank lines, place p among all, words w, line id r1."""
+    """Non-blank lines: document (d, t), place s among its non-blank lines, place p among all, words w, line id r1, second hash v."""
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("p"), F.btrim(x, F.lit(" \t\r")).alias("line")))
-    rows = docs.select(*_key("doc_id", "text"), F.posexplode(F.filter(numbered, lambda x: x["line"] != "")).alias("s", "x"))
-    return rows.select("d", "t", "s", "x.p", F.regexp_count("x.line", F.lit(r"\S+")).alias("w"), F.xxhash64("x.line").alias("r1"))
+    # The key comes first: beside posexplode, the whole text would be hashed again for each of its lines.
+    keyed = docs.select(*_key("doc_id", "text"), F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
+    rows = keyed.select("d", "t", F.posexplode("lines").alias("s", "x"))
+    return rows.select("d", "t", "s", "x.p", F.regexp_count("x.line", F.lit(r"\S+")).alias("w"), F.xxhash64("x.line").alias("r1"), F.xxhash64(F.lit("second"), "x.line").alias("v"))
 
 
 def _ahead(column: str | Column, lines: int) -> Column:
@@ -77,7 +79,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     lines = corpus_lines(docs).withColumn("before", F.lag("s").over(by_doc))
     lines = written(lines.where("before is null or before <> s").drop("before"), "lines")  # a repeated row counts once
     ranked, sizes = suffix_ranks(lines, min_words)
-    ranked = ranked.select("*", *(_ahead("w", i).alias(f"w{i}") for i in range(min_words)), *(_ahead("p", i).alias(f"p{i}") for i in range(min_words)))
+    ranked = ranked.select("*", *(_ahead("w", i).alias(f"w{i}") for i in range(min_words)), *(_ahead("p", i).alias(f"p{i}") for i in range(min_words)), *(_ahead("v", i).alias(f"v{i}") for i in range(min_words)))
     runs = []
     for n in range(1, min_words + 1):
         words = reduce(lambda a, b: a + b, (F.col(f"w{i}") for i in range(n)))
@@ -85,14 +87,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         # Not longer than needed: without its last or its first line it would have too few words.
         needed = (words >= min_words) & ((words - last < min_words) | (words - first < min_words))
         half = max(h for h in sizes if h <= n)
+        # Line ids of 64 bits collide in very large corpora; a second hash of the lines tells such runs apart.
+        second = F.xxhash64(*(f"v{i}" for i in range(n)))
         run = F.struct(
-            F.lit(n).alias("n"), F.col(f"r{half}").alias("a"), _ahead(f"r{half}", n - half).alias("b"), F.array(*(f"p{i}" for i in range(n))).alias("ps")
+            F.lit(n).alias("n"), F.col(f"r{half}").alias("a"), _ahead(f"r{half}", n - half).alias("b"), second.alias("v"), F.array(*(f"p{i}" for i in range(n))).alias("ps")
         )
         runs.append(F.when(needed, run))
     found = ranked.select("d", "t", "s", F.array(*runs).alias("runs")).select("d", "t", "s", F.inline(F.filter("runs", lambda x: x.isNotNull())))
     found = written(found.where("a is not null and b is not null"), "runs")
-    first = found.groupBy(F.col("n").alias("n_"), F.col("a").alias("a_"), F.col("b").alias("b_")).agg(F.min(F.struct("d", "t", "s")).alias("first"), F.count("*").alias("copies"))
-    same = (F.col("n") == F.col("n_")) & (F.col("a") == F.col("a_")) & (F.col("b") == F.col("b_"))
+    first = found.groupBy(*(F.col(c).alias(f"{c}_") for c in "nabv")).agg(F.min(F.struct("d", "t", "s")).alias("first"), F.count("*").alias("copies"))
+    same = reduce(lambda x, y: x & y, (F.col(c) == F.col(f"{c}_") for c in "nabv"))
     first = written(first.where("copies > 1"), "first-runs")
     later = found.join(first, same).where(F.struct("d", "t", "s") > F.col("first"))
     return later.select("d", "t", F.explode("ps").alias("p")).distinct()
@@ -111,7 +115,9 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     d, t = _key("doc_id", "text")
     keyed = docs.select(F.struct("*").alias("row"), d, t)
     both = keyed.join(gone, (F.col("d") == F.col("gone_d")) & (F.col("t") == F.col("gone_t")), "left")
-    kept = F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i))
+    # Places are subtracted as sets, so the time is in proportion to the lines, however many of them go.
+    both = both.withColumn("lines_", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines_") - 1), "gone"), lambda i: F.get("lines_", i))
     both = both.withColumn("text_", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
     new = {"text": F.col("text_"), "n_chars": F.when(F.col("gone").isNull(), F.col("row")["n_chars"]).otherwise(F.length("text_").cast("long"))} if "n_chars" in docs.columns else {"text": F.col("text_")}
     return both.select(

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,14 @@ def test_line_removal_keeps_rows_columns_and_first_copies(spark):
     assert line_dedup.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_a_very_long_document_go_in_little_time(spark):
+    lines = [f"this is line number {k // 2} of many" for k in range(200_000)]
+    start = time.monotonic()
+    row = line_dedup.deduplicate_lines(documents(spark, ["\n".join(lines)])).first()
+    assert row.lines_removed == 100_000 and row.text == "\n".join(lines[::2])
+    assert time.monotonic() - start < 60
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
