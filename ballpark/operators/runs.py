@@ -95,7 +95,9 @@ def _number_runs_in_blocks(df: DataFrame, keys: list[str], run_col: str, block_r
         .select("file_seq", "_block", "_first_start", "_offset")
     )
     start = F.when(F.col("_block_first"), F.col("_first_start")).otherwise(F.col("_inner_start"))
-    numbered = marked.join(summary, ["file_seq", "_block"]).withColumn(
+    # A merge join leaves the rows where the windows put them.  A size estimated from
+    # compressed files could have all rows broadcast.
+    numbered = marked.hint("merge").join(summary, ["file_seq", "_block"]).withColumn(
         run_col,
         (F.col("_offset") + F.sum(start).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .cast("bigint"),
@@ -117,6 +119,7 @@ def with_previous_row(df: DataFrame, columns: list[str], block_rows: int = 1_000
     block = Window.partitionBy("file_seq", "_block").orderBy("row_idx")
     return (
         rows.withColumn("_row_before", F.lag(here).over(block))
+        .hint("merge")
         .join(last, ["file_seq", "_block"], "left")
         .select(*df.columns, F.coalesce("_row_before", "_block_before").alias("previous_row"))
     )

@@ -37,6 +37,12 @@ def test_fold_shuffles_once_and_prunes_columns(spark, sf001):
     assert scan and "outNumber" not in scan[0] and "rbi" not in scan[0]
 
 
+@pytest.mark.parametrize("name", ["half_inning_running_score", "runner_segment_fold"])
+def test_feed_rows_are_never_broadcast(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.stolen_base_leaders(spark, sf001))
     assert "PushedFilters: [In(eventtype" in plan or "PushedFilters: [IsNotNull(eventtype), In(eventtype" in plan
