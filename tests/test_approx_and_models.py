@@ -135,3 +135,9 @@ def test_pagerank_and_elo_match_brute_force(spark):
     elo = {r.teamid: (r.rating, r.games) for r in ratings.team_elo_ratings(game).collect()}
     assert set(elo) == set(rating)
     assert all(abs(elo[t][0] - rating[t]) < 1e-9 and elo[t][1] == games[t] for t in rating)
+
+
+def test_elo_in_steps_equals_elo_in_one_step(spark, sf001):
+    game = read_table(spark, sf001, "game")
+    whole, steps = ({r.teamid: (r.rating, r.games) for r in ratings.team_elo_ratings(game, games_per_step=n).collect()} for n in (10**6, 40))
+    assert len(whole) > 2 and whole == steps
