@@ -27,8 +27,7 @@ from ballpark.operators import quality
 from ballpark.plans.loads import typed_game_rows
 from ballpark.sources import storage
 from ballpark.sources.sinks import write_snapshot
-from ballpark.sources.tables import feed_rows
-from ballpark.streaming.ingest import check_listed, feed_stream
+from ballpark.streaming.ingest import arrived_rows, feed_stream
 
 #: Dates travel as text of fixed width, which sorts like the dates and knows no time zone.
 _DATE = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -50,8 +49,7 @@ def accept_versions(spark: SparkSession, batch: DataFrame, batch_id: int, feed_f
     done = storage.latest_snapshot(spark, versions_dir)
     if done is not None and (done.stopped or done.batch >= batch_id + 1):
         return
-    check_listed(batch, feed_files)
-    rows = feed_rows(batch, feed_files, "games")
+    rows = arrived_rows(spark, "games", batch, feed_files, versions_dir)
     listed = feed_files.join(rows.select("file_seq").distinct(), "file_seq", "left_semi")
     report = quality.games_report(listed, rows)
     stopped = report.where("status != 'loaded'").first() is not None
@@ -94,14 +92,14 @@ def _as_columns(changes: DataFrame) -> DataFrame:
     return changes.select("file_seq", "gamepk", F.when(F.col("old").isNull(), "added").otherwise("replaced").alias("change"), *values)
 
 
-def game_changes(spark: SparkSession, source_dir: str, schema, feed_files: DataFrame, root: str, files_per_batch: int = 100) -> DataFrame:
+def game_changes(spark: SparkSession, source_dir: str, schema, feed_files: DataFrame, root: str) -> DataFrame:
     """Run both streams over every file available now, going on where the last run stopped; returns all changes so far."""
     versions_dir, changes_dir = f"{root}/versions", f"{root}/changes"
 
     def accept(batch: DataFrame, batch_id: int) -> None:
         accept_versions(spark, batch, batch_id, feed_files, versions_dir)
 
-    arrivals = feed_stream(spark, source_dir, schema, files_per_batch)
+    arrivals = feed_stream(spark, source_dir, schema)
     arrivals.writeStream.foreachBatch(accept).option("checkpointLocation", f"{root}/arrivals-checkpoint").trigger(availableNow=True).start().awaitTermination()
     if not storage.committed_snapshots(spark, versions_dir):
         return _as_columns(spark.createDataFrame([], _CHANGES))

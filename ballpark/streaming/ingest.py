@@ -18,18 +18,21 @@ together and no restart can come between them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.plans.archive import FEED_LOADS, current_table, stage_accepted
+from ballpark.sources.sinks import write_snapshot
 from ballpark.sources.store import open_store, publish
 from ballpark.sources.tables import feed_rows, keep_ids
 
 
-def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 20) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 10_000) -> DataFrame:
     """Stream feed rows from Parquet files arriving in ``source_dir``, oldest first.
 
     A micro-batch takes up to ``files_per_batch`` waiting files, judged and merged
-    in file order, so a backlog costs few commits.
+    in file order, so a backlog of small files costs few commits.
     """
     return (
         spark.readStream.schema(schema)
@@ -45,6 +48,13 @@ def check_listed(batch: DataFrame, feed_files: DataFrame) -> None:
         raise ValueError(f"feed file {unlisted.file_seq} is not listed in feed_files")
 
 
+def arrived_rows(spark: SparkSession, feed: str, batch: DataFrame, feed_files: DataFrame, root: str) -> DataFrame:
+    """Rows of a micro-batch that belong to the feed; its many small files are opened once and stored together below ``root``."""
+    stored = write_snapshot(batch, f"{root}/_arrived/{uuid.uuid4().hex[:12]}")
+    check_listed(stored, feed_files)
+    return feed_rows(stored, feed_files, feed)
+
+
 def apply_feed_batch(
     spark: SparkSession,
     feed: str,
@@ -62,8 +72,7 @@ def apply_feed_batch(
     store = open_store(spark, f"{table_dir_root}/{spec.table}")
     if store.stopped or store.commit >= batch_id + 1:
         return  # a bad file ended the feed, or this micro-batch was committed before a restart
-    check_listed(batch, feed_files)
-    rows = feed_rows(batch, feed_files, feed)
+    rows = arrived_rows(spark, feed, batch, feed_files, table_dir_root)
     report = spec.report(feed_files.join(rows.select("file_seq").distinct(), "file_seq", "left_semi"), rows)
     statuses = report.select("file_seq", "status").collect()  # one row per file of the batch
     loaded = sorted(r.file_seq for r in statuses if r.status == "loaded")

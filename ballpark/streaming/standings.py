@@ -126,7 +126,7 @@ def run_arrival_counts(
     spark: SparkSession, source_dir: str, schema, root: str, checkpoint_dir: str
 ) -> DataFrame:
     """Stream member records from ``source_dir`` and keep the per-day counts as a table."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    stream = feed_stream(spark, source_dir, schema)
     out_dir = f"{root}/arrival_counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
