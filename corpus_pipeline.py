@@ -34,9 +34,9 @@ def benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts into SentencePiece ids: ``doc_id, ids, score, round_trip``."""
+    """Encode the texts into SentencePiece ids, with the second-best segmentation: ``doc_id, ids, score, runners_up, round_trip``."""
     model = sentencepiece_codec.Pieces.load(tokenizer_file("piece_bpe_32k.model"))
-    return sentencepiece_codec.encode(docs, model).select("doc_id", "ids", "score", "round_trip")
+    return sentencepiece_codec.encode(docs, model, n_best=2)
 
 
 STAGES = [("quality", quality), ("lines", lines), ("near_duplicates", near_duplicates), ("benchmark", benchmark), ("pieces", pieces)]
