@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ballpark.llm import bm25_search, html_text, language_id, pseudo_likelihood, sentencepiece_codec, token_packing
 from ballpark.llm.jobs import tokenizer_file
 
@@ -260,3 +261,15 @@ def test_links_around_blocks_headers_of_articles_and_short_pages(block_tree):
 def test_large_page_ids_stay_exact(spark):
     pages = spark.createDataFrame([(9007199254740993, "u", PAGE), (None, None, PAGE)], "page_id long, url string, html string")
     assert {r.page_id for r in html_text.extract_main_text(pages).collect()} == {9007199254740993, None}
+
+
+def test_training_takes_in_every_word():
+    words = np.random.default_rng(2).integers(0, 9, 1000)
+    turns = [pseudo_likelihood._turn(words, k) for k in range(pseudo_likelihood.ROUNDS)]
+    assert sorted(np.concatenate(turns)) == [*np.flatnonzero(words > 1)]
+
+
+def test_pipeline_keeps_the_second_best_segmentation(spark):
+    docs = spark.createDataFrame([(1, "information theory is international")], "doc_id long, text string")
+    (row,) = corpus_pipeline.pieces(spark, docs, "").collect()
+    assert row.runners_up[0].ids != row.ids and row.runners_up[0].score <= row.score and row.round_trip
