@@ -173,3 +173,12 @@ def test_loads_do_not_depend_on_the_block_size(spark, monkeypatch):
     a, b = archive.loaded_tables(spark, plain_dir), archive.loaded_tables(spark, blocked_dir)
     for t in a:
         assert rows_of(a[t].collect()) == rows_of(b[t].collect()), t
+
+
+def test_a_resumed_load_needs_no_more_runs_for_more_files(spark, sf001, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(archive, "load_archive", lambda *feeds, files_per_commit, max_commits: sizes.append(files_per_commit))
+    for least in (1, 8):
+        jobs.load_archive_in_runs(spark, sf001, files_per_commit=least)
+    files = read_table(spark, sf001, "feed_files").count()
+    assert files > 12 and sizes == [-(-files // 12), 8]
