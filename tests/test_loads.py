@@ -164,6 +164,12 @@ def test_append_to_stored_keeps_stored_values(spark, sf001):
     assert rows_of(kept.collect()) == rows_of(stored.dropDuplicates(key).collect())
 
 
+def test_stored_keys_are_never_broadcast(spark, sf001):
+    stored, feed = read_table(spark, sf001, "linescore"), read_table(spark, sf001, "linescore_feed")
+    plan = loads.merge_linescores(stored, feed, only_new=True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_loads_do_not_depend_on_the_block_size(spark, monkeypatch):
     feeds = _feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     plain_dir, blocked_dir = _dir(spark, "plain"), _dir(spark, "blocked")
