@@ -18,6 +18,8 @@ file; the price is a second shuffle of the rows for the per-run windows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def file_order():
     return Window.partitionBy("file_seq").orderBy("row_idx")
 
 
-def run_order():
-    """Rows of one run in file order."""
-    return Window.partitionBy("file_seq", "run_no").orderBy("row_idx")
+def run_order(keys: Sequence[str] = ()):
+    """Rows of one run in file order; ``keys``, equal within a run, say where its rows lie together."""
+    return Window.partitionBy("file_seq", *keys, "run_no").orderBy("row_idx")
 
 
 def _key_changed(keys: list[str]) -> Column:
@@ -39,6 +41,22 @@ def _key_changed(keys: list[str]) -> Column:
     return changed
 
 
+def with_run_start(df: DataFrame, keys: list[str], run_col: str = "run_no") -> DataFrame:
+    """Add ``run_col``: the ``row_idx`` at which the row's run begins.
+
+    It tells the runs of a file apart and orders them, as their numbers do, but
+    needs only the rows of one key together, never those of a whole file: as
+    ``row_idx`` counts the lines of a file without gaps, a run goes on exactly
+    where the row before it has the same key.  Later windows over ``(file_seq,
+    *keys, run_col)`` find their rows in place.
+    """
+    same_key = Window.partitionBy("file_seq", *keys).orderBy("row_idx")
+    before = F.lag("row_idx").over(same_key)
+    start = F.when(before.isNull() | (before < F.col("row_idx") - 1), F.col("row_idx"))
+    upto = same_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn("_start", start).withColumn(run_col, F.max("_start").over(upto)).drop("_start")
+
+
 def number_runs(
     df: DataFrame, keys: list[str], run_col: str = "run_no", block_rows: int | None = None
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Within a file, adjacent rows with the same ``gamePk`` text form a game run
 that starts at 0-0.  Each side's score before a row is the sum of its earlier
-rows' runs in the run, so the whole computation is two running sums over a
-window partitioned by ``(file_seq, game_run)``; the file partitioning that
-numbers the runs already clusters it, so no second shuffle is needed.
+rows' runs in the run, so the whole computation is two running sums over the
+rows of a run.  Only the rows of one game in one file have to come together,
+which takes one shuffle and no join.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.parsing import parse_int
-from ballpark.operators.runs import number_runs
+from ballpark.operators.runs import number_runs, with_run_start
 
 RUNNING_SCORE_COLUMNS = [
     "file_seq", "row_idx", "gamepk", "inning", "half", "runs",
@@ -29,13 +29,19 @@ def running_score(
     Empty or malformed ``runs`` add 0 and are returned NULL; a repeated row
     adds its runs again; a row whose half is not 0 or 1 gets NULL scores and
     adds nothing.  ``keep`` lists extra input columns to carry through.
+    ``row_idx`` must count a file's rows without gaps; with ``block_rows`` it need
+    not, at the cost of a second shuffle (see :func:`ballpark.operators.runs.number_runs`).
     """
     keep = keep or []
-    rows = number_runs(linescore_feed, ["gamePk"], run_col="game_run", block_rows=block_rows)
+    rows = linescore_feed.select("file_seq", "row_idx", "gamePk", "inning", "half", "runs", *keep)
+    if block_rows:
+        rows = number_runs(rows, ["gamePk"], run_col="game_run", block_rows=block_rows)
+    else:
+        rows = with_run_start(rows, ["gamePk"], run_col="game_run")
     half = parse_int("half")
     runs = parse_int("runs")
     rows = rows.select(
-        "file_seq", "row_idx", "game_run", *keep,
+        "file_seq", "row_idx", "game_run", *keep, F.col("gamePk").alias("game_text"),
         parse_int("gamePk", wide=True).alias("gamepk"),
         parse_int("inning").alias("inning"),
         half.alias("half"),
@@ -43,7 +49,7 @@ def running_score(
         F.when(half == 0, F.coalesce(runs, F.lit(0))).otherwise(0).alias("away_add"),
         F.when(half == 1, F.coalesce(runs, F.lit(0))).otherwise(0).alias("home_add"),
     )
-    before = Window.partitionBy("file_seq", "game_run").orderBy("row_idx").rowsBetween(
+    before = Window.partitionBy("file_seq", "game_text", "game_run").orderBy("row_idx").rowsBetween(
         Window.unboundedPreceding, -1
     )
     away = F.coalesce(F.sum("away_add").over(before), F.lit(0))

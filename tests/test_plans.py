@@ -1,5 +1,7 @@
 """Plan shape: no pairing of whole tables, no Python after ingestion, one shuffle for the fold."""
 
+import re
+
 import pytest
 
 from ballpark import jobs
@@ -37,10 +39,14 @@ def test_fold_shuffles_once_and_prunes_columns(spark, sf001):
     assert scan and "outNumber" not in scan[0] and "rbi" not in scan[0]
 
 
-@pytest.mark.parametrize("name", ["half_inning_running_score", "runner_segment_fold"])
-def test_feed_rows_are_never_broadcast(spark, sf001, name):
+@pytest.mark.parametrize("name, joins", [("half_inning_running_score", set()), ("runner_segment_fold", {"SortMergeJoin"})])
+def test_feed_rows_are_never_broadcast(spark, sf001, name, joins):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    assert set(re.findall(r"\w+Join\b", plan)) == joins and "BroadcastExchange" not in plan
+
+
+def test_running_score_shuffles_once(spark, sf001):
+    assert _plan(jobs.half_inning_running_score(spark, sf001)).count("Exchange hashpartitioning") == 1
 
 
 def test_filters_reach_the_scan(spark, sf001):
