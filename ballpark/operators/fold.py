@@ -24,19 +24,28 @@ needs no arrays, no Python and no per-run buffer:
 All windows partition by ``(file_seq, run_no)``, which the per-file run
 numbering already clusters and sorts, and the final aggregation groups by the
 same keys: one shuffle and two sorts in total.
+
+A load needs runs told apart and in order, not numbered.  So ``fold_runs`` brings
+the rows together by runner and play instead, which serves the fold and also
+the search for the first arrival of each runner and play.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.functions.baseball import is_first_to_third, is_risp, is_second_to_home
 from ballpark.functions.parsing import empty_to_null, null_to_empty, parse_flag, parse_int
-from ballpark.operators.runs import number_runs, run_order
+from ballpark.operators.runs import number_runs, run_order, with_run_start
 
 RUNNER_KEY_TEXT = ["gamePk", "atBatIndex", "playIndex", "runnerid"]
 
+_SEGMENT_COLUMNS = [
+    "file_seq", "row_idx", *RUNNER_KEY_TEXT, "playId", "runnerfullname",
+    "originBase", "start", "end", "outBase", "isOut", "eventType", "movementReason",
+]
+
 FOLD_COLUMNS = [
     "file_seq", "run_no", "gamepk", "atbatindex", "playindex", "runnerid", "playid",
     "runnerfullname", "startbase", "endbase", "reachedbase", "is_out", "eventtype",
@@ -54,17 +63,45 @@ def fold_runner_segments(
     runs in blocks, for files too large for one task (see
     :func:`ballpark.operators.runs.number_runs`).
     """
-    seg = number_runs(
-        runner_feed.select(
-            "file_seq", "row_idx", *RUNNER_KEY_TEXT, "playId", "runnerfullname",
-            "originBase", "start", "end", "outBase", "isOut", "eventType", "movementReason",
-        ),
-        RUNNER_KEY_TEXT,
-        block_rows=block_rows,
+    seg = number_runs(runner_feed.select(*_SEGMENT_COLUMNS), RUNNER_KEY_TEXT, block_rows=block_rows)
+    # Every segment of a run has the same key text, so keys are parsed once per run.
+    return _with_flags(_fold(seg, [], normalize_home), _parsed_keys("key_"))
+
+
+def fold_runs(runner_feed: DataFrame) -> DataFrame:
+    """The fold for loads: ``run_no`` is the ``row_idx`` at which the run begins.
+
+    The rows are shuffled once, by runner and play, and lie ready for a ``groupBy``
+    or a join on ``gamepk, atbatindex, playindex, runnerid``.  ``row_idx`` must
+    count a file's rows without gaps.
+    """
+    parsed = [f"{k}_parsed" for k in RUNNER_KEY_TEXT]
+    seg = runner_feed.select(*_SEGMENT_COLUMNS, *(c.alias(k) for c, k in zip(_parsed_keys(), parsed))).repartition(*parsed)
+    folded = _fold(with_run_start(seg, [*parsed, *RUNNER_KEY_TEXT]), parsed, normalize_home=False)
+    return _with_flags(folded, [F.col(k) for k in parsed])
+
+
+def _parsed_keys(prefix: str = "") -> list[Column]:
+    """The key text as integers, in the order of ``RUNNER_KEY_TEXT``."""
+    return [parse_int(prefix + k, wide=k in ("gamePk", "runnerid")) for k in RUNNER_KEY_TEXT]
+
+
+def _with_flags(folded: DataFrame, keys: list[Column]) -> DataFrame:
+    named = folded.select("*", *(c.alias(k.lower()) for c, k in zip(keys, RUNNER_KEY_TEXT)))
+    return named.select(
+        *[c for c in FOLD_COLUMNS if c not in ("is_risp", "is_firsttothird", "is_secondtohome")],
+        is_risp().alias("is_risp"),
+        is_first_to_third().alias("is_firsttothird"),
+        is_second_to_home().alias("is_secondtohome"),
     )
+
+
+def _fold(seg: DataFrame, keys: list[str], normalize_home: bool) -> DataFrame:
+    """One row per run of the segments; ``keys`` are the columns by which they lie together."""
+    order = run_order(keys)
     origin, start, end, out_base = (null_to_empty(c) for c in ("originBase", "start", "end", "outBase"))
     out = parse_flag("isOut")
-    first = F.row_number().over(run_order()) == 1
+    first = F.row_number().over(order) == 1
     scored = end == "score"
     home_out = F.when(out_base == "4B", F.lit("HM")).otherwise(out_base)
     later_out = home_out if normalize_home else out_base
@@ -76,14 +113,14 @@ def fold_runner_segments(
         .otherwise(end)
     )
     seg = seg.select(
-        "file_seq", "run_no", "row_idx", *RUNNER_KEY_TEXT,
+        "file_seq", "run_no", "row_idx", *keys, *RUNNER_KEY_TEXT,
         F.lower(empty_to_null("playId")).alias("playid"),
         null_to_empty("runnerfullname").alias("runnerfullname"),
         F.when(origin == "", F.lit("B")).otherwise(origin).alias("origin"),
         start.alias("start"), end.alias("end"), out.alias("out"), scored.alias("scored"),
         F.when(reset, reset_value).otherwise(end).alias("base_value"),
         F.sum(reset.cast("int"))
-        .over(run_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("reset_grp"),
         null_to_empty("eventType").alias("event_type"),
         null_to_empty("movementReason").alias("movement_reason"),
@@ -95,15 +132,15 @@ def fold_runner_segments(
     seg = seg.withColumn(
         "base_after",
         F.max(F.struct("reset_grp", "base_value"))
-        .over(run_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))["base_value"],
+        .over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))["base_value"],
     )
-    prev_base = F.lag("base_after").over(run_order())
+    prev_base = F.lag("base_after").over(order)
     keeper = ~F.col("first") & ~F.col("out") & ~F.col("scored") & (F.col("end") < prev_base)
-    carried_event = ~F.col("first") & (F.lag("start").over(run_order()) < F.col("start"))
+    carried_event = ~F.col("first") & (F.lag("start").over(order) < F.col("start"))
     seg = seg.withColumn("reason_pos", F.when(~keeper, F.col("row_idx"))).withColumn(
         "event_pos", F.when(~carried_event, F.col("row_idx"))
     )
-    folded = seg.groupBy("file_seq", "run_no").agg(
+    return seg.groupBy("file_seq", *keys, "run_no").agg(
         *[F.first(k).alias(f"key_{k}") for k in RUNNER_KEY_TEXT],
         F.max_by("playid", "row_idx").alias("playid"),
         F.max_by("runnerfullname", "row_idx").alias("runnerfullname"),
@@ -114,20 +151,6 @@ def fold_runner_segments(
         F.max_by("event_type", "event_pos").alias("eventtype"),
         F.max_by("movement_reason", "reason_pos").alias("movementreason"),
     )
-    # Every segment of a run has the same key text, so keys are parsed once per run.
-    folded = folded.select(
-        "*",
-        parse_int("key_gamePk", wide=True).alias("gamepk"),
-        parse_int("key_atBatIndex").alias("atbatindex"),
-        parse_int("key_playIndex").alias("playindex"),
-        parse_int("key_runnerid", wide=True).alias("runnerid"),
-    )
-    return folded.select(
-        *[c for c in FOLD_COLUMNS if c not in ("is_risp", "is_firsttothird", "is_secondtohome")],
-        is_risp().alias("is_risp"),
-        is_first_to_third().alias("is_firsttothird"),
-        is_second_to_home().alias("is_secondtohome"),
-    )
 
 
 # The same queries in SQL, used to check them -------------------------------

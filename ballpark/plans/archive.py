@@ -58,7 +58,7 @@ FEED_LOADS = {
 }
 
 
-# Files are numbered in blocks of this many rows, so that no task holds a
+# Runs of a file are numbered in blocks of this many rows, so that no task holds a
 # whole file (see ballpark.operators.runs).
 BLOCK_ROWS = 1_000_000
 
@@ -73,7 +73,7 @@ def _stage_games(spark: SparkSession, spec: FeedLoad, store: Store, accepted: Da
     if not touched:
         return store
     current = stored_rows(spark, store, spec.table, spec.schema, touched)
-    merged = spec.merge(current, rows.where(store.bucket("key").isin(touched)).drop("key"), block_rows=BLOCK_ROWS)
+    merged = spec.merge(current, rows.where(store.bucket("key").isin(touched)).drop("key"))
     return stage(store, spec.table, merged, "gamepk", replaced=touched)
 
 
@@ -82,13 +82,13 @@ def _stage_new_rows(spark: SparkSession, spec: FeedLoad, store: Store, accepted:
     key = next(c for c in accepted.columns if c.lower() == spec.keys[0])
     touched = touched_buckets(store, accepted, parse_int(key, wide=True))
     current = stored_rows(spark, store, spec.table, spec.schema, touched)
-    return stage(store, spec.table, spec.merge(current, accepted, only_new=True, block_rows=BLOCK_ROWS), "gamepk")
+    return stage(store, spec.table, spec.merge(current, accepted, only_new=True), "gamepk")
 
 
 def stage_accepted(spark: SparkSession, spec: FeedLoad, store: Store, accepted: DataFrame) -> Store:
     """Merge accepted feed rows into a stored table; readers see nothing of it before the store is published."""
     if not any(table == spec.table for table, *_ in store.folders):
-        return stage(store, spec.table, spec.merge(None, accepted, block_rows=BLOCK_ROWS), "gamepk")
+        return stage(store, spec.table, spec.merge(None, accepted), "gamepk")
     return (_stage_new_rows if spec.append_only else _stage_games)(spark, spec, store, accepted)
 
 
@@ -156,7 +156,7 @@ def load_feed(
         chunk_rows = keep_ids(rows.where(F.col("file_seq").between(chunk[0], chunk[-1])), "file_seq", chunk)
         if stored is not None and not store.commit:
             # The first commit seeds the table with the stored rows, whole.
-            store = stage(store, spec.table, spec.merge(stored, chunk_rows, block_rows=BLOCK_ROWS), "gamepk")
+            store = stage(store, spec.table, spec.merge(stored, chunk_rows), "gamepk")
         else:
             store = stage_accepted(spark, spec, store, chunk_rows)
         store = publish(spark, store, last_file_seq=chunk[-1])

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ballpark import jobs
+from ballpark.plans.loads import merge_runner_plays
+from ballpark.sources.tables import read_table
 
 JVM_ONLY = [
     "top_teams_by_wins", "stolen_base_leaders", "extra_bases_taken", "largest_comeback",
@@ -49,6 +51,13 @@ def test_running_score_shuffles_once(spark, sf001):
     assert _plan(jobs.half_inning_running_score(spark, sf001)).count("Exchange hashpartitioning") == 1
 
 
+def test_folded_runs_are_merged_where_they_lie(spark, sf001):
+    feed, stored = read_table(spark, sf001, "runner_feed"), read_table(spark, sf001, "runner_play")
+    plan = _plan(merge_runner_plays(stored, feed, only_new=True))
+    # The feed rows are shuffled once, the stored keys once; neither is broadcast.
+    assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
+
+
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.stolen_base_leaders(spark, sf001))
     assert "PushedFilters: [In(eventtype" in plan or "PushedFilters: [IsNotNull(eventtype), In(eventtype" in plan
