@@ -1,7 +1,7 @@
 """Structured Streaming loads: keep the tables current as feed files arrive.
 
-A feed stream delivers whole feed files (one source file per archive member,
-oldest first).  Each micro-batch goes through ``foreachBatch``:
+A feed stream delivers whole feed files, oldest first: a source file holds one
+archive member or several that follow one another.  Each micro-batch goes through ``foreachBatch``:
 
 1. keep the rows of the feed's members and stop for good at the first bad
    file, exactly as the batch loads gate;
