@@ -166,6 +166,16 @@ def test_window_network_learns_and_has_the_right_gradient():
     assert loss(net.weights - slope) < loss(net.weights)
 
 
+def test_window_network_keeps_one_array_for_all_batches():
+    net = pseudo_likelihood.WindowNetwork.untrained(np.ones(pseudo_likelihood.CLASSES))
+    classes = np.random.default_rng(2).integers(0, pseudo_likelihood.CLASSES, 60)
+    long, short = np.arange(2, 58), np.arange(2, 20)
+    first, held = net.chances(net.windows(classes, long), classes[long]), net.scratch
+    again = net.chances(net.windows(classes, short), classes[short])
+    assert net.scratch is held and len(held) == len(long)
+    assert np.allclose(first[: len(short)], again)
+
+
 def test_misplaced_rare_words_are_noticed(spark):
     """Two words of equal ending and frequency, swapped in one text."""
     texts = ["we saw the quick zebra run over the plain"] * 9 + ["she put a cold umbra down on her table"] * 9 + ["we saw the quick umbra run over the plain", "she put a cold zebra down on her table"]
