@@ -207,6 +207,12 @@ def test_search_finds_documents_without_id(spark):
     assert [(r.query_id, r.doc_id) for r in sorted(rows)] == [(20, 20), (20, big), (20, None)]
 
 
+def test_search_copies_no_query_per_shard(spark):
+    docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 11}") for i in range(200)], "doc_id long, text string")
+    plan = bm25_search.search(docs, docs, shard_docs=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
+
+
 #: A made-up page with every kind of furniture.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><a href=/>Home</a></header><nav><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul></nav>
